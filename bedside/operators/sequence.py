@@ -149,21 +149,22 @@ def _train_pass(vec, m_vec, v_vec, step, seqs, labels, units, batch_size, seed):
     return flatten(p), flatten(mom), flatten(vel), step, total_loss, correct
 
 
-def _shard_trainer(state, key, seq, units, batch_size, seed):
-    """The per-shard training function for one epoch, closed over the starting state."""
+def _shard_trainer(states, key, seq, units, batch_size, seed):
+    """The per-shard training function for one epoch, closed over each model's starting state."""
 
     def train_shard(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(key).reset_index(drop=True)
+        model, shard = str(pdf["_model"].iloc[0]), int(pdf["_shard"].iloc[0])
+        state = states[model]
         seq_list = [np.asarray(s, dtype=float) for s in pdf[seq]]
-        shard = int(pdf["_shard"].iloc[0])
         out = _train_pass(*state, seq_list, pdf["_y"].to_numpy(float), units, batch_size, seed + shard)
-        return pd.DataFrame([{"shard": shard, "n": len(pdf), "steps": out[3] - state[3], "loss": out[4],
-                              "correct": out[5], "params": out[0], "m": out[1], "v": out[2]}])
+        return pd.DataFrame([{"model": model, "shard": shard, "n": len(pdf), "steps": out[3] - state[3],
+                              "loss": out[4], "correct": out[5], "params": out[0], "m": out[1], "v": out[2]}])
 
     return train_shard
 
 
-_STATE_SCHEMA = ("shard long, n long, steps long, loss double, correct long, params array<double>, "
+_STATE_SCHEMA = ("model string, shard long, n long, steps long, loss double, correct long, params array<double>, "
                  "m array<double>, v array<double>")
 
 
@@ -207,26 +208,52 @@ class SequenceModel:
         return SequenceModel(units, vec)
 
 
+def fit_sequence_classifiers(seqs: DataFrame, model_col: str, key: list[str], label: str, seq: str = "seq",
+                             units: int = 32, epochs: int = 5, batch_size: int = 1, shard_rows: int = 4096,
+                             seed: int = 0) -> dict[str, SequenceModel]:
+    """Train one model per value of ``model_col`` on (key..., seq, label) rows, all in the same jobs.
+
+    Each epoch is one ``applyInPandas`` over (model, shard) groups, so the
+    models train side by side; every model keeps its own weights, optimiser
+    state and per-epoch (epoch, loss, accuracy) history. Returns models keyed
+    by the model column's value as text.
+    """
+    spark = seqs.sparkSession
+    data = seqs.select(F.col(model_col).cast("string").alias("_model"), *key, seq,
+                       F.col(label).cast("double").alias("_y"))
+    sizes = {r["_model"]: r["n"] for r in data.groupBy("_model").agg(F.count(F.lit(1)).alias("n")).collect()}
+    shard_counts = spark.createDataFrame([(m, max(1, math.ceil(n / shard_rows))) for m, n in sizes.items()],
+                                         "_model string, _shards long")
+    n_groups = sum(max(1, math.ceil(n / shard_rows)) for n in sizes.values())
+    # An explicit partitioning by (model, shard) keeps adaptive execution from merging the small
+    # groups into one task, and the grouped training below reuses it without another shuffle.
+    data = (data.join(F.broadcast(shard_counts), on="_model", how="inner")
+            .withColumn("_shard", F.pmod(F.xxhash64(*key, F.lit(seed)), F.col("_shards"))).drop("_shards")
+            .repartition(n_groups, "_model", "_shard").persist())
+    states, history = {}, {m: [] for m in sizes}
+    for m in sizes:
+        vec = flatten(init_params(units, seed))
+        states[m] = (vec, np.zeros_like(vec), np.zeros_like(vec), 0)
+    for epoch in range(epochs):
+        trainer = _shard_trainer(dict(states), key, seq, units, batch_size, seed * 100003 + epoch * 1009)
+        rows = data.groupBy("_model", "_shard").applyInPandas(trainer, _STATE_SCHEMA).collect()
+        for m in sizes:
+            mine = [r for r in rows if r["model"] == m]
+            weights = np.array([r["n"] for r in mine], dtype=float)
+            weights /= weights.sum()
+            avg = [sum(w * np.asarray(r[f]) for w, r in zip(weights, mine)) for f in ("params", "m", "v")]
+            step = states[m][3] + int(round(sum(w * r["steps"] for w, r in zip(weights, mine))))
+            states[m] = (avg[0], avg[1], avg[2], step)
+            history[m].append((epoch + 1, sum(r["loss"] for r in mine) / sizes[m],
+                               sum(r["correct"] for r in mine) / sizes[m]))
+    data.unpersist()
+    return {m: SequenceModel(units, states[m][0], history[m], sizes[m]) for m in sizes}
+
+
 def fit_sequence_classifier(seqs: DataFrame, key: list[str], label: str, seq: str = "seq", units: int = 32,
                             epochs: int = 5, batch_size: int = 1, shard_rows: int = 4096,
                             seed: int = 0) -> SequenceModel:
-    """Train on (key..., seq, label) rows; returns weights and per-epoch (epoch, loss, accuracy)."""
-    data = seqs.select(*key, seq, F.col(label).cast("double").alias("_y"))
-    n = data.count()
-    shards = max(1, math.ceil(n / shard_rows))
-    data = data.withColumn("_shard", F.pmod(F.xxhash64(*key, F.lit(seed)), F.lit(shards))).persist()
-    vec = flatten(init_params(units, seed))
-    m_vec, v_vec, step = np.zeros_like(vec), np.zeros_like(vec), 0
-    history = []
-    for epoch in range(epochs):
-        trainer = _shard_trainer((vec, m_vec, v_vec, step), key, seq, units, batch_size, seed * 100003 + epoch * 1009)
-        rows = data.groupBy("_shard").applyInPandas(trainer, _STATE_SCHEMA).collect()
-        weights = np.array([r["n"] for r in rows], dtype=float)
-        weights /= weights.sum()
-        vec = sum(w * np.asarray(r["params"]) for w, r in zip(weights, rows))
-        m_vec = sum(w * np.asarray(r["m"]) for w, r in zip(weights, rows))
-        v_vec = sum(w * np.asarray(r["v"]) for w, r in zip(weights, rows))
-        step += int(round(sum(w * r["steps"] for w, r in zip(weights, rows))))
-        history.append((epoch + 1, sum(r["loss"] for r in rows) / n, sum(r["correct"] for r in rows) / n))
-    data.unpersist()
-    return SequenceModel(units, vec, history, n)
+    """Train a single model on (key..., seq, label) rows; see :func:`fit_sequence_classifiers`."""
+    one = seqs.withColumn("_one", F.lit(0))
+    return fit_sequence_classifiers(one, "_one", key, label, seq, units, epochs, batch_size, shard_rows,
+                                    seed)["0"]

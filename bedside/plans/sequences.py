@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bedside.functions.columns import apply_threshold
 from bedside.operators.metrics import f_score, roc_auc
-from bedside.operators.sequence import SequenceModel, fit_sequence_classifier
+from bedside.operators.sequence import SequenceModel, fit_sequence_classifiers
 from bedside.plans.hypertension import fit_all_sets, set_metrics
 from bedside.plans.mortality import fit_tabular_model, fit_text
 from bedside.plans.vitals import hypertension_vital_sequences
@@ -28,14 +28,17 @@ def train_item_models(spark: SparkSession, base_dir: str, output_dir: str, epoch
                       seed: int = 0) -> tuple[dict[int, SequenceModel], DataFrame, DataFrame]:
     """Train and persist one model per item; returns models, stored sequences and stored test scores."""
     seqs = write_table(hypertension_vital_sequences(spark, base_dir), f"{output_dir}/sequences")
+    trained = fit_sequence_classifiers(seqs.where(F.col("train") == 1), "itemid", ["hadm_id"], "hypertension",
+                                       epochs=epochs, batch_size=batch_size, seed=seed)
     models, scores = {}, []
     for code, name in VITAL_ITEMS.items():
-        item = seqs.where(F.col("itemid") == code)
-        model = fit_sequence_classifier(item.where(F.col("train") == 1), ["hadm_id"], "hypertension",
-                                        epochs=epochs, batch_size=batch_size, seed=seed)
+        if str(code) not in trained:
+            continue
+        model = trained[str(code)]
         model.save(spark, f"{output_dir}/models/{name}")
         models[code] = model
-        scored = model.score(item.where(F.col("train") == 0), ["hadm_id", "itemid", "hypertension"])
+        item = seqs.where((F.col("itemid") == code) & (F.col("train") == 0))
+        scored = model.score(item, ["hadm_id", "itemid", "hypertension"])
         scores.append(scored.withColumn("signal", F.lit(name)))
     out = scores[0]
     for s in scores[1:]:
@@ -69,6 +72,8 @@ def sequence_model_persistence(spark: SparkSession, base_dir: str, output_dir: s
     models, seqs, scores = train_item_models(spark, base_dir, out, epochs=1)
     rows = []
     for code, name in VITAL_ITEMS.items():
+        if code not in models:
+            continue
         reloaded = SequenceModel.load(spark, f"{out}/models/{name}")
         again = reloaded.score(seqs.where((F.col("itemid") == code) & (F.col("train") == 0)), ["hadm_id"])
         rows.append(again.withColumnRenamed("probability", "reloaded").withColumn("signal", F.lit(name)))

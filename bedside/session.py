@@ -65,3 +65,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one persisted table or model under the shared root."""
     return f"{checkpoint_root(spark).rstrip('/')}/bedside/{name}-{uuid.uuid4().hex[:12]}"
+
