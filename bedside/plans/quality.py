@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedside.operators.validation import check_counts, curate, not_flag, occurs_more_than_once
-from bedside.presets import MORTALITY_FEATURES, VITAL_ITEMS
+from bedside.presets import LATE_HOURS, MORTALITY_FEATURES, SENTINEL_VALUES, VITAL_ITEMS
 from bedside.session import work_path
 from bedside.sources.sinks import write_table
 from bedside.sources.tables import read_table
@@ -146,3 +146,50 @@ def approx_distinct_admissions_per_item(spark: SparkSession, base_dir: str, rsd:
     events = read_table(spark, base_dir, "chartevents")
     return events.groupBy("itemid").agg(F.count(F.lit(1)).alias("n_rows"),
                                         F.approx_count_distinct("hadm_id", rsd).alias("n_admissions_approx"))
+
+
+def chartevents_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failure counts of the raw chart events, checked before features are built from them.
+
+    'resent_rows' counts rows equal to an earlier row in everything but
+    ``row_id`` (k copies contribute k - 1); 'late_rows' were stored more than
+    ``LATE_HOURS`` after charting; 'outside_stay' were charted before their
+    stay began or after it ended; 'unknown_stay' name a stay absent from the
+    ICU stays table. One join to the stays table (by key) and one grouping of
+    the row content give every count.
+    """
+    events = read_table(spark, base_dir, "chartevents")
+    stays = read_table(spark, base_dir, "icustays").select("icustay_id", "intime", "outtime",
+                                                          F.lit(True).alias("_known"))
+    joined = events.join(stays, on="icustay_id", how="left")
+    outside = F.col("_known") & ((F.col("charttime") < F.col("intime")) |
+                                 (F.col("outtime").isNotNull() & (F.col("charttime") > F.col("outtime"))))
+    counts = check_counts(joined, {
+        "late_rows": F.col("storetime") > F.col("charttime") + F.expr(f"INTERVAL {LATE_HOURS} HOURS"),
+        "outside_stay": F.coalesce(outside, F.lit(False)),
+        "unknown_stay": F.col("icustay_id").isNotNull() & F.col("_known").isNull(),
+        "null_value": F.col("valuenum").isNull(),
+        "sentinel_value": F.coalesce(F.col("valuenum").isin(SENTINEL_VALUES), F.lit(False)),
+        "error_flagged": F.coalesce(F.col("error") == 1, F.lit(False)),
+    })
+    content = [c for c in events.columns if c != "row_id"]
+    resent = repeat_rows(events, content).select(F.lit("resent_rows").alias("check"), F.col("n").alias("n_rows"))
+    return counts.unionByName(resent)
+
+
+CHARTEVENTS_QUALITY_SQL = f"""
+WITH j AS (SELECT c.*, s.intime, s.outtime, s.icustay_id AS known FROM chartevents c
+           LEFT JOIN icustays s ON c.icustay_id = s.icustay_id)
+SELECT 'rows' AS "check", count(*) AS n_rows FROM j
+UNION ALL SELECT 'late_rows', count(*) FILTER (WHERE storetime > charttime + INTERVAL {LATE_HOURS} HOUR) FROM j
+UNION ALL SELECT 'outside_stay', count(*) FILTER (WHERE known IS NOT NULL
+  AND (charttime < intime OR (outtime IS NOT NULL AND charttime > outtime))) FROM j
+UNION ALL SELECT 'unknown_stay', count(*) FILTER (WHERE icustay_id IS NOT NULL AND known IS NULL) FROM j
+UNION ALL SELECT 'null_value', count(*) FILTER (WHERE valuenum IS NULL) FROM j
+UNION ALL SELECT 'sentinel_value', count(*) FILTER (WHERE valuenum IN ({', '.join(str(v) for v in SENTINEL_VALUES)}))
+  FROM j
+UNION ALL SELECT 'error_flagged', count(*) FILTER (WHERE error = 1) FROM j
+UNION ALL SELECT 'resent_rows', coalesce(sum(k - 1), 0) FROM (SELECT count(*) AS k FROM chartevents
+  GROUP BY subject_id, hadm_id, icustay_id, itemid, charttime, storetime, cgid, value, valuenum, valueuom,
+  warning, error)
+"""

@@ -52,3 +52,8 @@ both each few more most other some such no nor not only own same so than too ver
 should now d ll m o re ve y ain aren couldn didn doesn hadn hasn haven isn ma mightn mustn needn shan
 shouldn wasn weren won wouldn
 """.split()
+
+# Placeholder values that bedside devices and manual entry leave in numeric chart values.
+SENTINEL_VALUES = [-1.0, 0.0, 9999.0, 999999.0]
+# A chart row stored more than this many hours after it was charted counts as late.
+LATE_HOURS = 24

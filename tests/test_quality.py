@@ -16,6 +16,13 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_chartevents_quality_matches_reference_sql(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    assert_same_rows(spark_rows(quality.chartevents_quality(spark, base)),
+                     duck_query(base, quality.CHARTEVENTS_QUALITY_SQL))
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_checks_match_reference_sql(spark, data_root, job, sql, folder, tmp_path):
