@@ -118,7 +118,7 @@ def umass_coherence(doc_terms: DataFrame, ranked: DataFrame, n_docs: int, eps: f
         F.when(F.count_if(F.col("score").isNull()) == 0, F.avg("score")).alias("coherence"))
 
 
-def umass_reference(docs: Sequence[set], ranked: Sequence[str], eps: float = 1e-12) -> float | None:
+def umass_direct(docs: Sequence[set], ranked: Sequence[str], eps: float = 1e-12) -> float | None:
     """Direct UMass coherence of one ranked list over a small in-memory corpus, for checking."""
     n = len(docs)
     scores = []

@@ -31,7 +31,6 @@ VITALS_THRESHOLD = 0.4
 class FeatureSetFit:
     name: str
     model: LinearModel
-    n_test: int
     scores: DataFrame
 
 
@@ -45,7 +44,7 @@ def fit_feature_set(features: DataFrame, name: str) -> FeatureSetFit:
     model = fit_logistic(train, cols, "hypertension", C=VITALS_C, penalty="l2", scaler=scaler)
     scores = model.score(test, threshold=VITALS_THRESHOLD).select(
         F.lit(name).alias("feature_set"), "hadm_id", "hypertension", "probability", "prediction")
-    return FeatureSetFit(name, model, -1, scores)
+    return FeatureSetFit(name, model, scores)
 
 
 def fit_all_sets(spark: SparkSession, base_dir: str, output_dir: str) -> tuple[list[FeatureSetFit], DataFrame]:

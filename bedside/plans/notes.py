@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bedside.functions.text import clean_text, clean_tokens, long_terms
 from bedside.operators.text import ROW_KEY, bag_of_words, fit_idf, tfidf_weights, umass_coherence, vocabulary, \
     with_row_key
-from bedside.presets import TOPIC_KEYWORDS
+from bedside.presets import STOP_WORDS, TOPIC_KEYWORDS
 from bedside.session import work_path
 from bedside.sources.sinks import write_table
 from bedside.sources.tables import read_table
@@ -92,7 +92,7 @@ def keyword_umass_coherence(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 _PATTERN = r"'[\p{L}\p{N}_]+'"
-_STOP = "[" + ", ".join("'" + w + "'" for w in __import__("bedside.presets", fromlist=["STOP_WORDS"]).STOP_WORDS) + "]"
+_STOP = "[" + ", ".join("'" + w + "'" for w in STOP_WORDS) + "]"
 
 
 def _sql_tokens(text: str, lower: bool) -> str:

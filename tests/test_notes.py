@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bedside.functions.text import clean_text, clean_tokens, long_terms
 from bedside.operators.text import ROW_KEY, bag_of_words, fit_idf, tfidf_weights, umass_coherence, \
-    umass_reference, vocabulary
+    umass_direct, vocabulary
 from bedside.plans import notes
 from tests.conftest import assert_same_rows, duck_query, spark_rows
 
@@ -45,7 +45,7 @@ def test_small_coherence(spark):
     ranked = spark.createDataFrame([(0, 0, "pulse"), (0, 1, "weak"), (0, 2, "strong")], "topic int, rank int, term string")
     got = umass_coherence(doc_terms, ranked, 4).first().coherence
     sets = [set(r.tokens) for r in docs.collect()]
-    assert got == pytest.approx(umass_reference(sets, ["pulse", "weak", "strong"]), abs=1e-9)
+    assert got == pytest.approx(umass_direct(sets, ["pulse", "weak", "strong"]), abs=1e-9)
     assert got == pytest.approx(-9.441389, abs=1e-6)
 
 
