@@ -91,3 +91,13 @@ def test_wide_stats_drop_small_groups(spark):
     df = spark.createDataFrame([(1, 220045, 1.0), (2, 220045, 1.0), (2, 220045, None)], "k int, itemid int, v double")
     rows = wide_item_stats(df, "k", "itemid", "v", {220045: "heartrate"}).collect()
     assert [(r.k, r.heartrate_mean) for r in rows] == [(2, 1.0)]
+
+
+def test_sequence_chunks_rebuild_full_sequences(spark, sf001):
+    full = {(r.icustay_id, r.itemid): r.seq for r in vitals.stay_vital_sequences(spark, sf001).collect()}
+    chunks = vitals.stay_vital_sequence_chunks(spark, sf001, chunk_size=7).collect()
+    rebuilt = {}
+    for r in sorted(chunks, key=lambda r: (r.icustay_id, r.itemid, r.chunk)):
+        assert 0 < r.n_values <= 7
+        rebuilt.setdefault((r.icustay_id, r.itemid), []).extend(r.seq)
+    assert rebuilt == full
