@@ -72,3 +72,17 @@ def test_hypertension_models_report_every_set(spark, sf001, tmp_path):
     assert sorted(r.feature_set for r in metrics) == ["all", "bpmm", "heartrate", "rbpm", "spo2"]
     for r in metrics:
         assert r.n_train > 0 and r.n_test > 0 and 0.0 <= r.f1 <= 1.0
+
+
+def test_ensemble_scores_stays_without_notes_as_empty_documents(spark, sf001):
+    icu = read_table(spark, sf001, "adult_icu")
+    notes = read_table(spark, sf001, "adult_notes")
+    models = mortality.MortalityModels(mortality.fit_tabular_model(icu), mortality.fit_text(notes))
+    scores = mortality.ensemble_scores(icu, notes, models).toPandas()
+    noted = {r.icustay_id for r in notes.where("chartext IS NOT NULL").select("icustay_id").collect()}
+    lonely = scores[~scores["icustay_id"].isin(noted)]
+    assert len(lonely) > 0
+    assert np.allclose(lonely["p_text"], _sigmoid(models.text.bias))
+    assert np.allclose(scores["probability"], (scores["p_tabular"] + scores["p_text"]) / 2)
+    tabular = {r.icustay_id for r in mortality.score_tabular(icu, models.tabular).collect()}
+    assert set(scores["icustay_id"]) == tabular
