@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from bedside.plans import cohort
 from bedside.functions.columns import seconds_between, year_diff

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bedside.operators.features import apply_scaler
-from bedside.operators.linear import LinearModel, fit_logistic, rank_influence
+from bedside.operators.linear import LinearModel, rank_influence
 from bedside.plans import hypertension, mortality
 from bedside.plans.notes import tfidf_documents
 from bedside.presets import MORTALITY_FEATURES
