@@ -83,3 +83,20 @@ def test_roc_drops_equal_step_points(spark, sf001):
     expected = duck_query(sf001, evaluation.roc_sql(
         "SELECT * FROM (VALUES " + ", ".join(f"({s}, {l})" for l, s in rows) + ") v(score, label)"))
     assert_same_rows(got, expected)
+
+
+def test_grouped_roc_and_auc_match_sql(spark):
+    import duckdb
+    rng = random.Random(21)
+    rows = [(g, rng.randint(0, 1), float(rng.randint(0, 40))) for g in ("a", "b", "c") for _ in range(150)]
+    rows += [("d", 1, 0.5), ("d", 1, 0.7)]  # a group with one class: no points, NULL AUC
+    df = spark.createDataFrame(rows, "g string, label int, score double")
+    got = spark_rows(roc_curve(df, "label", "score", ["g"]).select("g", "threshold", "fpr", "tpr"))
+    con = duckdb.connect()
+    con.register("scores", df.toPandas())
+    expected = con.execute(evaluation.roc_sql("SELECT g, score, label FROM scores", ["g"])).df()
+    assert_same_rows(got, expected)
+    aucs = {r.g: r.auc for r in roc_auc(df, "label", "score", ["g"]).collect()}
+    for g in ("a", "b", "c"):
+        assert aucs[g] == pytest.approx(_brute_auc([(l, s) for gg, l, s in rows if gg == g]), abs=1e-12)
+    assert aucs["d"] is None
