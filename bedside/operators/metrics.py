@@ -1,8 +1,8 @@
 """Exact evaluation of scores: ROC curve, area under it, accuracy and F-score.
 
 Scores are first aggregated to one row per distinct score (map-side combined),
-and the running counts along the score order come from bucketed running
-totals, so neither the ROC curve nor the AUC needs a single-task window.
+and the running counts along the score order come from range-partitioned
+running totals, so neither the ROC curve nor the AUC needs a single-task window.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def roc_auc(df: DataFrame, label: str, score: str, group_cols: Sequence[str] = (
     """
     groups = list(group_cols)
     agg = _by_score(df, label, score, groups)
-    cum = running_totals(agg, groups, F.col("_score"), [F.col("_score")], ["_neg"])
+    cum = running_totals(agg, groups, [F.col("_score")], ["_neg"])
     contrib = F.col("_pos") * ((F.col("cum__neg") - F.col("_neg")) + F.col("_neg") / 2.0)
     out = cum.groupBy(*groups).agg(F.sum(contrib).alias("_u"), F.sum("_pos").alias("n_pos"),
                                    F.sum("_neg").alias("n_neg"))
@@ -54,7 +54,7 @@ def roc_curve(df: DataFrame, label: str, score: str, group_cols: Sequence[str] =
     groups = list(group_cols) or ["_all"]
     data = df if group_cols else df.withColumn("_all", F.lit(0))
     agg = _by_score(data, label, score, groups)
-    cum = running_totals(agg, groups, -F.col("_score"), [F.col("_score").desc()], ["_pos", "_neg"])
+    cum = running_totals(agg, groups, [F.col("_score").desc()], ["_pos", "_neg"])
     totals = agg.groupBy(*groups).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
     totals = totals.where((F.col("_P") > 0) & (F.col("_N") > 0))
     cand = cum.select(*groups, "_score", "position", F.col("cum__pos").alias("tp"), F.col("cum__neg").alias("fp"))

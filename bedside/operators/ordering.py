@@ -1,11 +1,12 @@
 """Running totals and positions in a global order, computed without a single-task window.
 
 A window ordered over a whole table (no partition) sends every row to one
-task. Instead, rows are split into buckets at approximate quantiles of a
-numeric key, running totals are taken within each bucket, and each bucket's
-offset is the sum of the totals of the buckets before it. Quantiles come from
-a distributed sketch, and the per-bucket totals are one row per bucket, so
-every step stays parallel and no task holds more than about one bucket.
+task. Instead, rows are dealt to range partitions, whose number Spark derives
+from its shuffle settings, and written down together with their partition
+number. Running totals are taken within each partition, and each partition's
+offset is the sum of the totals of those before it. Both branches read the
+written table, so they always agree on where a partition begins, whatever is
+recomputed after a lost executor.
 """
 
 from __future__ import annotations
@@ -15,54 +16,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+from bedside.session import work_path
+from bedside.sources.sinks import write_table
 
 
-def running_totals(df: DataFrame, group_cols: Sequence[str], bucket_key: Column, order_cols: Sequence[Column],
-                   sum_cols: Sequence[str], n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column],
+                   sum_cols: Sequence[str]) -> DataFrame:
     """Add inclusive running sums ``cum_<col>`` and a 1-based ``position`` per group.
 
-    ``bucket_key`` is a numeric column that never decreases along the order
-    given by ``order_cols`` (ties allowed); rows with equal keys land in the
-    same bucket. ``order_cols`` must order rows totally within a group.
+    ``order_cols`` must order rows totally within a group. Group columns hold
+    no NULL. A group may own any share of the rows: ranges cut through it.
     """
-    groups = list(group_cols) or ["_all"]
-    data = df if group_cols else df.withColumn("_all", F.lit(0))
-    data = data.withColumn("_key", bucket_key.cast("double")).withColumn("_one", F.lit(1))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = data.groupBy(*groups).agg(F.percentile_approx("_key", probs, 10000).alias("_bounds"))
-    bucketed = (data.join(bounds, on=groups, how="inner")
-                .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_key"))))
-                .drop("_bounds"))
-    cols = list(sum_cols) + ["_one"]
-    totals = bucketed.groupBy(*groups, "_bucket").agg(*[F.sum(c).alias(f"_tot_{c}") for c in cols])
-    before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*groups, "_bucket",
-                            *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in cols])
-    within = Window.partitionBy(*groups, "_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    local = bucketed.select("*", *[F.sum(c).over(within).alias(f"_loc_{c}") for c in cols])
-    out = local.join(offsets, on=[*groups, "_bucket"], how="inner")
+    groups = list(group_cols)
+    dealt = (df.repartitionByRange(*groups, *order_cols)
+             .withColumns({"_part": F.spark_partition_id(), "_one": F.lit(1).cast("bigint")}))
+    dealt = write_table(dealt, work_path(df.sparkSession, "ordered"))
+    cols = [*sum_cols, "_one"]
+    keys = [*groups, "_part"]
+    totals = dealt.groupBy(*keys).agg(*[F.sum(c).alias(f"_tot_{c}") for c in cols])
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}")
+                                     for c in cols])
+    within = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    local = dealt.select("*", *[F.coalesce(F.sum(c).over(within), F.lit(0)).alias(f"_loc_{c}") for c in cols])
+    out = local.join(offsets, on=keys, how="inner")
     named = {("position" if c == "_one" else f"cum_{c}"): F.col(f"_off_{c}") + F.col(f"_loc_{c}") for c in cols}
-    out = out.withColumns(named)
-    drop = ["_key", "_one", "_bucket"] + [f"_{p}_{c}" for p in ("off", "loc") for c in cols]
-    if not group_cols:
-        drop.append("_all")
-    return out.drop(*drop)
+    return out.withColumns(named).drop("_part", "_one", *[f"_{p}_{c}" for p in ("off", "loc") for c in cols])
 
 
-def order_key_for_text(col: str | Column) -> Column:
-    """A numeric key that never decreases along the code-point order of strings.
-
-    It reads the first seven UTF-8 bytes as a big-endian number; strings with
-    a common seven-byte prefix share a key and therefore a bucket.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    hex7 = F.rpad(F.substring(F.hex(F.encode(c, "UTF-8")), 1, 14), 14, "0")
-    return F.conv(hex7, 16, 10).cast("double")
-
-
-def dense_positions(df: DataFrame, col: str, out: str = "position0", n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def dense_positions(df: DataFrame, col: str, out: str = "position0") -> DataFrame:
     """0-based position of each distinct value of a string column in code-point order."""
     distinct = df.select(col).where(F.col(col).isNotNull()).distinct()
-    ranked = running_totals(distinct, [], order_key_for_text(col), [F.col(col)], [], n_buckets)
+    ranked = running_totals(distinct, [], [F.col(col)], [])
     return ranked.select(col, (F.col("position") - 1).cast("int").alias(out))

@@ -17,13 +17,16 @@ def feature_auc(df: DataFrame, features: Sequence[str], label: str) -> DataFrame
     """AUC of each feature used as a score for ``label``, over rows with the feature present.
 
     The features are stacked into one long (feature, value, label) table so a
-    single grouped computation scores all of them.
+    single grouped computation scores all of them. A feature without any value
+    keeps its row, with counts of 0 and no AUC.
     """
     entries = [F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features]
     long = df.where(F.col(label).isin(0, 1)).select(F.col(label).alias("_label"),
                                                     F.explode(F.array(*entries)).alias("_e"))
     long = long.select("_label", "_e.feature", "_e.value")
-    return roc_auc(long, "_label", "value", ["feature"])
+    scored = roc_auc(long, "_label", "value", ["feature"])
+    names = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    return names.join(scored, on="feature", how="left").fillna(0, ["n_pos", "n_neg"])
 
 
 def univariate_mortality_auc(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,11 +57,12 @@ WITH s AS ({stacked}),
 d AS (SELECT feature, value, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
       FROM s GROUP BY feature, value),
 c AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY feature ORDER BY value
-                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM d)
-SELECT feature, CAST(sum(pos) AS BIGINT) AS n_pos, CAST(sum(neg) AS BIGINT) AS n_neg,
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM d),
+f AS (SELECT unnest([{', '.join(f"'{f}'" for f in features)}]) AS feature)
+SELECT feature, CAST(coalesce(sum(pos), 0) AS BIGINT) AS n_pos, CAST(coalesce(sum(neg), 0) AS BIGINT) AS n_neg,
        CASE WHEN sum(pos) > 0 AND sum(neg) > 0
             THEN sum(pos * (below + neg / 2.0)) / (CAST(sum(pos) AS DOUBLE) * sum(neg)) END AS auc
-FROM c GROUP BY feature
+FROM f LEFT JOIN c USING (feature) GROUP BY feature
 """
 
 

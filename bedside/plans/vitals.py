@@ -215,15 +215,14 @@ def stay_vital_sequence_chunks(spark: SparkSession, base_dir: str, chunk_size: i
 
     Each row holds at most ``chunk_size`` consecutive values of one stay and
     item; concatenating a group's chunks in ``chunk`` order gives its whole
-    sequence. Positions come from bucketed running totals keyed by chart time,
+    sequence. Positions come from running totals over ranges of chart time,
     so a stay holding a large share of all events is spread over many tasks
     instead of being gathered into one row.
     """
     events = read_table(spark, base_dir, "chartevents").where(
         F.col("itemid").isin(list(VITAL_ITEMS)) & F.col("icustay_id").isNotNull() & F.col("valuenum").isNotNull())
     events = events.select("icustay_id", "itemid", "charttime", "row_id", "valuenum")
-    time_key = F.unix_micros(F.col("charttime").cast("timestamp"))
-    ranked = running_totals(events, ["icustay_id", "itemid"], time_key, [F.col("charttime"), F.col("row_id")], [])
+    ranked = running_totals(events, ["icustay_id", "itemid"], [F.col("charttime"), F.col("row_id")], [])
     chunked = ranked.withColumn("chunk", ((F.col("position") - 1) / chunk_size).cast("bigint"))
     entry = F.struct(F.col("position").alias("p"), F.col("valuenum").alias("v"))
     out = chunked.groupBy("icustay_id", "itemid", "chunk").agg(F.sort_array(F.collect_list(entry)).alias("_e"))

@@ -51,11 +51,29 @@ def test_running_totals_match_sorted_prefix(spark):
     rng = random.Random(3)
     vals = rng.sample(range(100000), 5000)
     df = spark.createDataFrame([(v, 1) for v in vals], "v long, w long")
-    got = {r.v: (r.position, r.cum_w) for r in running_totals(df, [], F.col("v"), [F.col("v")], ["w"]).collect()}
+    got = {r.v: (r.position, r.cum_w) for r in running_totals(df, [], [F.col("v")], ["w"]).collect()}
     for i, v in enumerate(sorted(vals), start=1):
         assert got[v] == (i, i)
 
 
+def test_running_totals_over_a_million_values_lose_no_row(spark):
+    df = spark.range(1_200_000).select((F.col("id") * 7919 % 1_200_007).alias("v"), F.lit(1).alias("w"))
+    got = running_totals(df, [], [F.col("v")], ["w"])
+    expected = df.groupBy().agg(F.count("*").alias("n"), F.sum("v").alias("s")).first()
+    row = got.agg(F.count("*").alias("n"), F.sum("v").alias("s"), F.countDistinct("position").alias("d"),
+                  F.max("position").alias("top"), F.count_if(F.col("position") != F.col("cum_w")).alias("bad")).first()
+    assert (row.n, row.s, row.d, row.top, row.bad) == (expected.n, expected.s, expected.n, expected.n, 0)
+    ordered = got.selectExpr("count_if(v - position > 7 or v + 1 < position) as off").first()
+    assert ordered.off == 0
+
+
+def test_hot_group_is_cut_into_ranges(spark):
+    df = spark.range(20000).select(F.when(F.col("id") % 10 < 9, "hot").otherwise("cold").alias("g"), "id")
+    got = running_totals(df, ["g"], [F.col("id")], []).groupBy("g").agg(
+        F.max("position").alias("top"), F.countDistinct("position").alias("d"))
+    assert {r.g: (r.top, r.d) for r in got.collect()} == {"hot": (18000, 18000), "cold": (2000, 2000)}
+
+
 def test_dense_positions_follow_code_points(spark):
     words = ["b", "a", "ab", "é", "Z", "zz", "a", "abcdefghij", "abcdefghi", "µ", "_"]
     df = spark.createDataFrame([(w,) for w in words], "t string")
@@ -100,3 +118,9 @@ def test_grouped_roc_and_auc_match_sql(spark):
     for g in ("a", "b", "c"):
         assert aucs[g] == pytest.approx(_brute_auc([(l, s) for gg, l, s in rows if gg == g]), abs=1e-12)
     assert aucs["d"] is None
+
+
+def test_feature_without_values_keeps_its_row(spark):
+    df = spark.createDataFrame([(1, 0.9, None), (0, 0.1, None)], "label int, a double, b double")
+    got = {r.feature: (r.n_pos, r.n_neg, r.auc) for r in evaluation.feature_auc(df, ["a", "b"], "label").collect()}
+    assert got == {"a": (1, 1, 1.0), "b": (0, 0, None)}
