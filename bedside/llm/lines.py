@@ -32,24 +32,27 @@ def text_lines(docs: DataFrame) -> DataFrame:
         {"h": F.xxhash64("line"), "g": F.xxhash64(F.lit(1), "line")})
 
 
-def _windows(left: Column) -> Column:
-    """Structs of number, start and end of the windows of a string with ``left`` characters, at least one window."""
-    width = F.greatest(F.lit(1), F.least(F.ceil(left / 2).cast("int"), F.lit(WINDOW)))
-    last = F.greatest(F.lit(0), F.ceil(left / width).cast("int") - 1)
-    return F.transform(F.sequence(F.lit(0), last), lambda w: F.struct(
-        (w * width).alias("start"), F.when(w == last, left).otherwise((w + 1) * width).alias("end"),
-        (w == last).alias("last")))
-
-
 def _surroundings(lines: DataFrame) -> DataFrame:
-    """Every window of every line, both as it is (``gone`` 0) and for the loss of one of its characters (1)."""
-    roles = F.explode(F.array(F.lit(0), F.lit(1))).alias("gone")
-    rows = lines.select("h", "g", "line", F.char_length("line").alias("size"), roles)
+    """Every window of every line, both as it is (``gone`` 0) and for the loss of one of its characters (1).
+
+    ``start`` and ``end`` bound the window in what is left of the line; a line
+    has at least two windows if it has two characters, and none is longer than
+    ``WINDOW``.
+    """
+    rows = lines.select("h", "g", "line", F.char_length("line").alias("size"),
+                        F.explode(F.array(F.lit(0), F.lit(1))).alias("gone"))
     rows = rows.withColumn("left", F.col("size") - F.col("gone"))
-    rows = rows.select("*", F.explode(_windows(F.col("left"))).alias("w"))
-    before = F.substring("line", F.lit(1), F.col("w.start"))
-    after = F.substring("line", F.col("w.end") + F.col("gone") + 1, F.col("size"))
-    return rows.select("h", "g", "gone", "w", F.xxhash64("left", "w.start", before, F.lit(0), after).alias("around"))
+    rows = rows.withColumn("width", F.greatest(F.lit(1), F.least(F.ceil(F.col("left") / 2).cast("int"), F.lit(WINDOW))))
+    rows = rows.withColumn("last", F.greatest(F.lit(0), F.ceil(F.col("left") / F.col("width")).cast("int") - 1))
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("window"))
+    start = F.col("window") * F.col("width")
+    end = F.when(F.col("window") == F.col("last"), F.col("left")).otherwise(start + F.col("width"))
+    rows = rows.withColumns({"start": start, "end": end})
+    before = F.when(F.col("start") > 0, F.substring("line", F.lit(1), F.col("start"))).otherwise("")
+    after = F.when(F.col("end") < F.col("left"), F.substring(
+        "line", F.col("end") + F.col("gone") + 1, F.col("size"))).otherwise("")
+    return rows.select("h", "g", "gone", "start", "end", (F.col("window") == F.col("last")).alias("is_last"),
+                       F.xxhash64("left", "start", before, F.lit(0), after).alias("around"))
 
 
 def near_lines(lines: DataFrame) -> DataFrame:
@@ -61,14 +64,16 @@ def near_lines(lines: DataFrame) -> DataFrame:
     """
     around = _surroundings(lines)
     shared = around.groupBy("around").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low < high")
-    windows = around.join(shared.select("around"), on="around").select("h", "g", "gone", "w")
-    place = F.explode(F.sequence(F.col("w.start"), F.when(
-        (F.col("gone") == 1) & ~F.col("w.last"), F.col("w.end") - 1).otherwise(F.col("w.end")))).alias("at")
-    spread = lines.join(windows, on=["h", "g"]).select("h", "g", "first", "line", "gone", place)
-    variant = F.xxhash64("at", F.substring("line", F.lit(1), F.col("at")), F.lit(0), F.substring(
-        "line", F.col("at") + F.col("gone") + 1, F.char_length("line")))
+    windows = around.join(shared.select("around"), on="around")
+    size = F.col("end") - F.col("start") + F.col("gone")
+    pieces = lines.join(windows, on=["h", "g"]).select(
+        "h", "g", "first", "gone", "around", F.substring("line", F.col("start") + 1, size).alias("piece"),
+        F.explode(F.sequence(F.lit(0), F.when((F.col("gone") == 1) & ~F.col("is_last"), size - 2).when(
+            F.col("gone") == 1, size - 1).otherwise(size))).alias("at"))
+    variant = F.xxhash64("around", "at", F.substring("piece", F.lit(1), F.col("at")), F.lit(0), F.substring(
+        "piece", F.col("at") + F.col("gone") + 1, F.lit(WINDOW + 1)))
     own = F.struct("first.doc_id", "first.line_no", "h", "g")
-    met = spread.select("h", "g", own.alias("own"), variant.alias("variant"))
+    met = pieces.select("h", "g", own.alias("own"), variant.alias("variant"))
     # Lines that share a variant differ in one character at one place, so a group has no more than the alphabet.
     earliest = F.min("own").over(Window.partitionBy("variant"))
     near = met.withColumn("near", earliest).where(F.col("near") < F.col("own")).groupBy("h", "g").agg(
