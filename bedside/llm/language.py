@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedside.llm.corpus import corpus_table, fold
+from bedside.llm.corpus import corpus_table, fold, stored
 
 WIDTH = 4096
 UNDETERMINED = "und"
@@ -111,7 +111,8 @@ def fit_languages(docs: DataFrame, clusters: int = 3, sample: int = 400) -> Lang
     if not n:
         return None
     idf = (np.log((1.0 + n) / (1.0 + frequency)) + 0.1).astype(np.float32)
-    counts = docs.where(F.col("lang").isNotNull()).groupBy("lang").agg(F.count("*").alias("_n"))
+    # Written, the table of languages has a known size, so the join filters texts before any are shuffled.
+    counts = stored(docs.where(F.col("lang").isNotNull()).groupBy("lang").agg(F.count("*").alias("_n")), "languages")
     drawn = known.join(counts, on="lang").where(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < (1 << 30) * F.lit(float(sample)) / F.col("_n"))
 
