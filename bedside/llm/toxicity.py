@@ -167,17 +167,22 @@ def thousands(words: int) -> float:
     return max(1.0, words / 1000)
 
 
-def _met(words: Counter, most: int = 4) -> set[tuple[str, int]]:
-    """Rules that a text with these words meets: beginnings of three letters and more, up to ``most`` times."""
-    beginnings: Counter = Counter()
+def _beginnings(word: str) -> list[str]:
+    return [word[:size] for size in range(3, min(len(word), 12) + 1)]
+
+
+def _met(text: str, known: set[str], most: int = 4) -> set[tuple[str, int]]:
+    """Rules with ``known`` beginnings that the words of a text meet, for up to ``most`` times."""
+    words, beginnings = Counter(text.split()), Counter()
     for word, n in words.items():
-        for size in range(3, min(len(word), 12) + 1):
-            beginnings[word[:size]] += n
+        for beginning in _beginnings(word):
+            if beginning in known:
+                beginnings[beginning] += n
     unit = thousands(sum(words.values()))
     return {(b, k) for b, n in beginnings.items() for k in range(1, most + 1) if n >= k * unit}
 
 
-def choose_rules(toxic: list[Counter], clean: list[Counter], scale: float) -> dict[tuple[str, int], float]:
+def choose_rules(toxic: list[str], clean: list[str], scale: float) -> dict[tuple[str, int], float]:
     """Rules that explain the toxic texts, with how likely a text that meets each is toxic.
 
     The rule that tells most of the unexplained toxic texts from clean ones is
@@ -187,10 +192,12 @@ def choose_rules(toxic: list[Counter], clean: list[Counter], scale: float) -> di
     one stands for.
     """
     least = max(2, 0.01 * len(toxic))
-    met = [_met(words) for words in toxic]
+    common = Counter(b for text in toxic for b in {b for w in set(text.split()) for b in _beginnings(w)})
+    common = {b for b, n in common.items() if n >= least}
+    met = [_met(text, common) for text in toxic]
     in_toxic = Counter(rule for rules in met for rule in rules)
     usable = {rule for rule, n in in_toxic.items() if n >= least}
-    in_clean = Counter(rule for words in clean for rule in _met(words) & usable)
+    in_clean = Counter(rule for text in clean for rule in _met(text, common) & usable)
     usable = {rule for rule in usable if in_clean[rule] * scale < 0.1 * in_toxic[rule]}
     left = [(rules & usable, 2) for rules in met]
     chosen: dict[tuple[str, int], float] = {}
@@ -217,13 +224,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 1500) -> Toxi
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     picked = labels.where(draw < F.when(F.col("label") == 1, rates[1]).otherwise(rates[0]))
 
-    @F.pandas_udf("map<string,int>")
+    @F.pandas_udf("string")
     def restored_words(texts: pd.Series) -> pd.Series:
-        return pd.Series([dict(Counter(re.findall(r"[^\W\d_]+", restore(t, model)))) for t in texts])
+        return pd.Series([" ".join(re.findall(r"[^\W\d_]+", restore(t, model))) for t in texts])
 
     rows = docs.join(F.broadcast(picked), on="doc_id").select("label", restored_words("text").alias("words")).collect()
-    words = {label: [Counter(r.words) for r in rows if r.label == label] for label in (0, 1)}
-    return ToxicWords(choose_rules(words[1], words[0], rates[1] / rates[0]), model)
+    texts = {label: [r.words for r in rows if r.label == label] for label in (0, 1)}
+    return ToxicWords(choose_rules(texts[1], texts[0], rates[1] / rates[0]), model)
 
 
 def document_toxicity(spark: SparkSession, base_dir: str, threshold: float = 0.7) -> DataFrame:
