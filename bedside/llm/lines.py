@@ -90,7 +90,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     ``doc_id, line_no, edits, kept_doc_id, kept_line_no``: the earliest equal
     line (0 edits) or, for the first of its kind, the earliest line within one
-    edit (1), which may itself repeat a still earlier one. Earlier means a
+    edit (1), which may itself repeat a still earlier one. Rows that repeat with
+    their id are one place, and none repeats another. Earlier means a
     smaller document id, NULL first, then a smaller line number. Blank lines and
     NULL texts have no entry.
     """

@@ -205,7 +205,7 @@ def choose_rules(toxic: list[str], clean: list[str], scale: float) -> dict[tuple
         rule = max(counts, key=lambda r: (counts[r] - 10 * in_clean[r] * scale, -r[1], len(r[0]), r[0]))
         if counts[rule] < least:
             break
-        chosen[rule] = in_toxic[rule] / (in_toxic[rule] + in_clean[rule] * scale + 0.3)
+        chosen[rule] = in_toxic[rule] / (in_toxic[rule] + in_clean[rule] * scale + 1.0)
         akin = {r for r in counts if r[0].startswith(rule[0]) or rule[0].startswith(r[0])}
         left = [(rules - akin, open_ - (rule in rules)) for rules, open_ in left]
         left = [(rules, open_) for rules, open_ in left if open_ and rules]
