@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +29,7 @@ from bedside.plans.mortality import fit_text
 from bedside.presets import HEART_RATE_ITEM, VITAL_ITEMS
 from bedside.session import work_path
 from bedside.sources.schemas import SCHEMAS
-from bedside.sources.tables import read_table
+from bedside.sources.tables import read_table, table_path
 from bedside.streaming.upsert import UpsertLog
 
 
@@ -56,9 +57,11 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, glob: str
 
 
 def _source(spark: SparkSession, base_dir: str, name: str, source_dir: str | None, max_files: int | None) -> DataFrame:
-    if source_dir:
-        return read_stream(spark, source_dir, SCHEMAS[name], max_files_per_trigger=max_files)
-    return read_stream(spark, base_dir, SCHEMAS[name], glob=f"{name}.parquet", max_files_per_trigger=max_files)
+    """Stream ``source_dir``, or else the table ``name``, which may be a single file or a folder of files."""
+    table = table_path(base_dir, name)
+    if not source_dir and any(f.endswith(f"/{name}.parquet") for f in spark.read.parquet(table).inputFiles()[:1]):
+        return read_stream(spark, base_dir, SCHEMAS[name], glob=f"{name}.parquet", max_files_per_trigger=max_files)
+    return read_stream(spark, source_dir or table, SCHEMAS[name], max_files_per_trigger=max_files)
 
 
 def _run(writer, trigger: dict | None) -> StreamingQuery:
@@ -137,14 +140,20 @@ def streaming_note_mortality_scores(spark: SparkSession, base_dir: str, paths: S
                                     max_files: int | None = None, trigger: dict | None = None) -> DataFrame:
     """Score every arriving note with the persisted text mortality model, appended by row id.
 
-    Without ``model_path`` the model is fitted once on the notes extract and
-    saved first; the stream always scores with the loaded copy.
+    Without ``model_path`` the model lies beside the result table: it is fitted
+    on the notes extract if none is there yet, and a restarted job goes on with
+    the saved one. The stream always scores with the loaded copy.
     """
     p = _paths(spark, "streaming_note_mortality_scores", paths)
-    if model_path is None:
-        model_path = f"{p.table}_model"
+    own = model_path is None
+    model_path = model_path or f"{p.table}_model"
+    try:
+        model = TextModel.load(spark, model_path)
+    except AnalysisException:
+        if not own:
+            raise
         fit_text(read_table(spark, base_dir, "adult_notes")).save(spark, model_path)
-    model = TextModel.load(spark, model_path)
+        model = TextModel.load(spark, model_path)
     notes = _source(spark, base_dir, "noteevents", source_dir, max_files)
     docs = notes.select("row_id", "hadm_id", long_terms(clean_text("text", lowercase=False)).alias("terms"))
     scores = model.score(docs).select("row_id", "hadm_id", "probability")

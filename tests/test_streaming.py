@@ -13,6 +13,7 @@ from bedside.plans.notes import tfidf_documents
 from bedside.sources.tables import read_table
 from bedside.streaming import jobs
 from bedside.streaming.jobs import StreamPaths
+from bedside.streaming.upsert import UpsertLog
 from tests.conftest import assert_same_rows, spark_rows
 
 
@@ -87,3 +88,33 @@ def test_note_streams_cover_every_note_once(spark, sf001, tmp_path):
     batch = model.score(tfidf_documents(total.withColumnRenamed("text", "chartext")).select("row_id", "terms"))
     for r in batch.collect():
         assert rows[r.row_id] == pytest.approx(r.probability, rel=1e-9)
+
+
+def test_streams_read_table_folders_and_restart(spark, sf0001, tmp_path):
+    base = str(tmp_path / "tables")
+    for name in ("chartevents", "noteevents", "adult_notes", "hypertension_charts", "hypertension_patients"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(f"{base}/{name}.parquet")
+    for job in (jobs.streaming_heart_rate_range, jobs.streaming_stay_vital_features,
+                jobs.vitals_features_streaming_upsert, jobs.streaming_note_cleaning):
+        paths = StreamPaths.under(str(tmp_path / job.__name__))
+        assert_same_rows(spark_rows(job(spark, base, paths=paths)), spark_rows(job(spark, sf0001)))
+        assert job(spark, base, paths=paths).count() == job(spark, sf0001).count()
+
+
+def test_restarted_scores_keep_the_saved_model(spark, sf0001, tmp_path):
+    paths = StreamPaths.under(str(tmp_path / "scores"))
+    jobs.streaming_note_mortality_scores(spark, sf0001, paths=paths)
+    before = sorted(os.listdir(f"{paths.table}_model/meta"))
+    again = jobs.streaming_note_mortality_scores(spark, sf0001, paths=paths)
+    assert sorted(os.listdir(f"{paths.table}_model/meta")) == before
+    assert again.count() == read_table(spark, sf0001, "noteevents").count()
+
+
+def test_compacted_log_keeps_the_latest_rows(spark, tmp_path):
+    log = UpsertLog(str(tmp_path / "log"), ["k"])
+    for batch, rows in enumerate([[(1, "a"), (2, "b")], [(2, "c")], [(3, "d")]]):
+        log.write_batch(spark.createDataFrame(rows, "k int, v string"), batch)
+    small = log.compact(spark, str(tmp_path / "small"))
+    assert sorted(small.current(spark).collect()) == sorted(log.current(spark).collect())
+    small.write_batch(spark.createDataFrame([(3, "e")], "k int, v string"), 2)
+    assert sorted(map(tuple, small.current(spark).collect())) == [(1, "a"), (2, "c"), (3, "e")]
