@@ -169,3 +169,47 @@ SELECT subject_id, itemid, count(*) AS n_rows, count(valuenum) AS n_values,
        min(valuenum) AS min_value, max(valuenum) AS max_value
 FROM chartevents GROUP BY subject_id, itemid
 """
+
+
+def admission_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per admission of a known patient, with diagnosis, ICU time, summaries and heart-rate range.
+
+    Every table is reduced to one row per admission before it is joined, so
+    several stays, notes or diagnoses never multiply each other.
+    """
+    people = read_table(spark, base_dir, "patients").select("subject_id", "gender", year_diff("dod", "dob").alias("age"))
+    admissions = read_table(spark, base_dir, "admissions").select("hadm_id", "subject_id", "ethnicity")
+    diagnoses = decode(read_table(spark, base_dir, "diagnoses_icd").where(F.col("seq_num") == 1),
+                       read_table(spark, base_dir, "d_icd_diagnoses"), "icd9_code")
+    per_admission = [
+        diagnoses.groupBy("hadm_id").agg(F.array_sort(F.collect_list("long_title")).alias("primary_diagnoses")),
+        read_table(spark, base_dir, "icustays").groupBy("hadm_id").agg(
+            F.count("*").alias("n_stays"), F.sum(seconds_between("intime", "outtime")).alias("icu_seconds")),
+        read_table(spark, base_dir, "noteevents").where(F.col("category") == DISCHARGE_SUMMARY).groupBy("hadm_id").agg(
+            F.count("*").alias("n_discharge_summaries")),
+        read_table(spark, base_dir, "chartevents").where(F.col("itemid") == HEART_RATE_ITEM).groupBy("hadm_id").agg(
+            F.min("valuenum").alias("min_hr"), F.max("valuenum").alias("max_hr")),
+    ]
+    out = admissions.join(people, on="subject_id")
+    for table in per_admission:
+        out = out.join(table, on="hadm_id", how="left")
+    return out.select(
+        "hadm_id", "subject_id", "gender", "ethnicity", "age",
+        F.coalesce("primary_diagnoses", F.array().cast("array<string>")).alias("primary_diagnoses"),
+        F.coalesce("n_stays", F.lit(0)).alias("n_stays"), F.col("icu_seconds").cast("bigint").alias("icu_seconds"),
+        F.coalesce("n_discharge_summaries", F.lit(0)).alias("n_discharge_summaries"), "min_hr", "max_hr")
+
+
+ADMISSION_OVERVIEW_SQL = f"""
+SELECT a.hadm_id, a.subject_id, p.gender, a.ethnicity, CAST(year(p.dod) - year(p.dob) AS INTEGER) AS age,
+       coalesce((SELECT list(d.long_title ORDER BY d.long_title) FROM diagnoses_icd c JOIN d_icd_diagnoses d
+                 ON c.icd9_code = d.icd9_code WHERE c.hadm_id = a.hadm_id AND c.seq_num = 1), []) AS primary_diagnoses,
+       (SELECT count(*) FROM icustays i WHERE i.hadm_id = a.hadm_id) AS n_stays,
+       (SELECT CAST(sum(date_diff('second', i.intime, i.outtime)) AS BIGINT) FROM icustays i
+        WHERE i.hadm_id = a.hadm_id) AS icu_seconds,
+       (SELECT count(*) FROM noteevents n WHERE n.hadm_id = a.hadm_id AND n.category = '{DISCHARGE_SUMMARY}')
+           AS n_discharge_summaries,
+       (SELECT min(valuenum) FROM chartevents e WHERE e.hadm_id = a.hadm_id AND e.itemid = {HEART_RATE_ITEM}) AS min_hr,
+       (SELECT max(valuenum) FROM chartevents e WHERE e.hadm_id = a.hadm_id AND e.itemid = {HEART_RATE_ITEM}) AS max_hr
+FROM admissions a JOIN patients p ON a.subject_id = p.subject_id
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedside.functions.columns import apply_threshold
-from bedside.operators.metrics import f_score, roc_auc
+from bedside.operators.metrics import f_score, roc_auc, roc_curve
 from bedside.operators.sequence import SequenceModel, fit_sequence_classifiers
 from bedside.plans.hypertension import fit_all_sets, set_metrics
 from bedside.plans.mortality import fit_tabular_model, fit_text
@@ -66,10 +66,17 @@ def hypertension_sequence_models(spark: SparkSession, base_dir: str, output_dir:
     return write_table(sequence_metrics(spark, models, scores), f"{out}/metrics")
 
 
+def hypertension_sequence_roc(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """ROC curve of each recurrent classifier on the test admissions."""
+    out = output_dir or work_path(spark, "hypertension_sequence_roc")
+    _, _, scores = train_item_models(spark, base_dir, out)
+    return roc_curve(scores, "hypertension", "probability", ["signal"]).select("signal", "threshold", "fpr", "tpr")
+
+
 def sequence_model_persistence(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save each trained model as a table, reload it, and compare test scores of both copies."""
     out = output_dir or work_path(spark, "sequence_persistence")
-    models, seqs, scores = train_item_models(spark, base_dir, out, epochs=1)
+    models, seqs, scores = train_item_models(spark, base_dir, out)
     rows = []
     for code, name in VITAL_ITEMS.items():
         if code not in models:

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -57,7 +58,7 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+    if hasattr(v, "item") and not isinstance(v, (str, bytes, np.ndarray)):
         try:
             return _norm(v.item())
         except (ValueError, AttributeError):

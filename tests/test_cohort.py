@@ -10,6 +10,7 @@ from tests.conftest import assert_same_rows, duck_query, spark_rows
 
 CASES = [
     (cohort.patient_demographics, cohort.PATIENT_DEMOGRAPHICS_SQL),
+    (cohort.admission_overview, cohort.ADMISSION_OVERVIEW_SQL),
     (cohort.patient_age_at_death, cohort.PATIENT_AGE_AT_DEATH_SQL),
     (cohort.diagnosis_decoding, cohort.DIAGNOSIS_DECODING_SQL),
     (cohort.primary_diagnosis, cohort.PRIMARY_DIAGNOSIS_SQL),

@@ -7,6 +7,8 @@ import pytest
 from bedside.operators.features import apply_scaler, build_sequences, fit_mean_std, fit_min_max, wide_item_stats
 from bedside.plans import tabular, vitals
 from bedside.plans.vitals import standardised_sequences, train_item_stats, vitals_features
+from bedside.plans.training_sets import training_set_shapes
+from bedside.sources.tables import read_table
 from tests.conftest import assert_same_rows, duck_query, spark_rows
 
 CASES = [
@@ -101,3 +103,12 @@ def test_sequence_chunks_rebuild_full_sequences(spark, sf001):
         assert 0 < r.n_values <= 7
         rebuilt.setdefault((r.icustay_id, r.itemid), []).extend(r.seq)
     assert rebuilt == full
+
+
+def test_training_set_shapes(spark, sf001):
+    got = {r.training_set: (r.n_rows, r.n_columns) for r in training_set_shapes(spark, sf001).collect()}
+    tables = {name: read_table(spark, sf001, name).where("train = 1").count() for name in ("adult_icu", "adult_notes")}
+    assert got.pop("tabular") == (tables["adult_icu"], 57) and got.pop("text") == (tables["adult_notes"], 4)
+    assert {name: columns for name, (_, columns) in got.items()} == {
+        "heartrate": 3, "rbpm": 3, "spo2": 3, "bpmm": 3, "all": 12}
+    assert 0 < got["all"][0] <= min(rows for rows, _ in got.values())
