@@ -205,8 +205,7 @@ SELECT a.hadm_id, a.subject_id, p.gender, a.ethnicity, CAST(year(p.dod) - year(p
        coalesce((SELECT list(d.long_title ORDER BY d.long_title) FROM diagnoses_icd c JOIN d_icd_diagnoses d
                  ON c.icd9_code = d.icd9_code WHERE c.hadm_id = a.hadm_id AND c.seq_num = 1), []) AS primary_diagnoses,
        (SELECT count(*) FROM icustays i WHERE i.hadm_id = a.hadm_id) AS n_stays,
-       (SELECT CAST(sum(date_diff('second', i.intime, i.outtime)) AS BIGINT) FROM icustays i
-        WHERE i.hadm_id = a.hadm_id) AS icu_seconds,
+       (SELECT CAST(sum({_STAY_SECONDS_SQL}) AS BIGINT) FROM icustays s WHERE s.hadm_id = a.hadm_id) AS icu_seconds,
        (SELECT count(*) FROM noteevents n WHERE n.hadm_id = a.hadm_id AND n.category = '{DISCHARGE_SUMMARY}')
            AS n_discharge_summaries,
        (SELECT min(valuenum) FROM chartevents e WHERE e.hadm_id = a.hadm_id AND e.itemid = {HEART_RATE_ITEM}) AS min_hr,
