@@ -4,8 +4,8 @@ MLlib has no recurrent model, so the network is a small NumPy helper: one
 LSTM layer (tanh cell, logistic gates, input/forget/cell/output order) read
 at the last step, one logistic output unit, binary cross-entropy and Adam.
 
-Training runs on Spark. Sequences are hashed into shards whose size is
-bounded (``shard_rows``), so the shard count grows with the data. In each
+Training runs on Spark. Sequences are hashed into a fixed number of shards,
+and a bound on the training sequences of a model bounds their size. In each
 epoch every shard starts from the same weights and optimiser state, makes
 one pass over its sequences in a seeded order, and returns its final state;
 the new global state is the example-weighted average (federated averaging).
@@ -209,27 +209,30 @@ class SequenceModel:
 
 
 def fit_sequence_classifiers(seqs: DataFrame, model_col: str, key: list[str], label: str, seq: str = "seq",
-                             units: int = 32, epochs: int = 5, batch_size: int = 1, shard_rows: int = 4096,
-                             seed: int = 0) -> dict[str, SequenceModel]:
+                             units: int = 32, epochs: int = 5, batch_size: int = 1, shards: int = 4,
+                             most: int = 200_000, seed: int = 0) -> dict[str, SequenceModel]:
     """Train one model per value of ``model_col`` on (key..., seq, label) rows, all in the same jobs.
 
     Each epoch is one ``applyInPandas`` over (model, shard) groups, so the
     models train side by side; every model keeps its own weights, optimiser
     state and per-epoch (epoch, loss, accuracy) history. Returns models keyed
     by the model column's value as text.
+
+    Whatever the size of the data, a model is trained on ``shards`` shards whose
+    weights are averaged after every epoch, so the states sent back stay as
+    many. About ``most`` sequences a model are used, picked by a hash of their
+    key, which bounds what a shard holds.
     """
-    spark = seqs.sparkSession
     data = seqs.select(F.col(model_col).cast("string").alias("_model"), *key, seq,
                        F.col(label).cast("double").alias("_y"))
     sizes = {r["_model"]: r["n"] for r in data.groupBy("_model").agg(F.count(F.lit(1)).alias("n")).collect()}
-    shard_counts = spark.createDataFrame([(m, max(1, math.ceil(n / shard_rows))) for m, n in sizes.items()],
-                                         "_model string, _shards long")
-    n_groups = sum(max(1, math.ceil(n / shard_rows)) for n in sizes.values())
+    rates = F.create_map(*[F.lit(x) for m, n in sizes.items() for x in (m, min(1.0, most / n))]) if sizes else F.lit(None)
+    draw = F.pmod(F.xxhash64(*key, F.lit(seed), F.lit("draw")), F.lit(1 << 30)) / float(1 << 30)
     # An explicit partitioning by (model, shard) keeps adaptive execution from merging the small
     # groups into one task, and the grouped training below reuses it without another shuffle.
-    data = (data.join(F.broadcast(shard_counts), on="_model", how="inner")
-            .withColumn("_shard", F.pmod(F.xxhash64(*key, F.lit(seed)), F.col("_shards"))).drop("_shards")
-            .repartition(n_groups, "_model", "_shard").persist())
+    data = (data.where(draw < rates[F.col("_model")]) if sizes else data).withColumn(
+        "_shard", F.pmod(F.xxhash64(*key, F.lit(seed)), F.lit(shards)))
+    data = data.repartition(max(1, len(sizes) * shards), "_model", "_shard").persist()
     states, history = {}, {m: [] for m in sizes}
     for m in sizes:
         vec = flatten(init_params(units, seed))
@@ -244,16 +247,17 @@ def fit_sequence_classifiers(seqs: DataFrame, model_col: str, key: list[str], la
             avg = [sum(w * np.asarray(r[f]) for w, r in zip(weights, mine)) for f in ("params", "m", "v")]
             step = states[m][3] + int(round(sum(w * r["steps"] for w, r in zip(weights, mine))))
             states[m] = (avg[0], avg[1], avg[2], step)
-            history[m].append((epoch + 1, sum(r["loss"] for r in mine) / sizes[m],
-                               sum(r["correct"] for r in mine) / sizes[m]))
+            used = sum(r["n"] for r in mine)
+            history[m].append((epoch + 1, sum(r["loss"] for r in mine) / used,
+                               sum(r["correct"] for r in mine) / used))
     data.unpersist()
     return {m: SequenceModel(units, states[m][0], history[m], sizes[m]) for m in sizes}
 
 
 def fit_sequence_classifier(seqs: DataFrame, key: list[str], label: str, seq: str = "seq", units: int = 32,
-                            epochs: int = 5, batch_size: int = 1, shard_rows: int = 4096,
-                            seed: int = 0) -> SequenceModel:
+                            epochs: int = 5, batch_size: int = 1, shards: int = 4,
+                            most: int = 200_000, seed: int = 0) -> SequenceModel:
     """Train a single model on (key..., seq, label) rows; see :func:`fit_sequence_classifiers`."""
     one = seqs.withColumn("_one", F.lit(0))
-    return fit_sequence_classifiers(one, "_one", key, label, seq, units, epochs, batch_size, shard_rows,
+    return fit_sequence_classifiers(one, "_one", key, label, seq, units, epochs, batch_size, shards, most,
                                     seed)["0"]

@@ -39,7 +39,7 @@ def _order_data(spark, n=400):
 def test_learns_order_and_scores_stably(spark, tmp_path):
     data = _order_data(spark)
     model = fit_sequence_classifier(data.where("train"), ["k"], "y", units=8, epochs=6, batch_size=1,
-                                    shard_rows=200, seed=1)
+                                    shards=3, seed=1)
     assert model.n_train == data.where("train").count() and len(model.history) == 6
     test = data.where("NOT train")
     one = {r.k: r.probability for r in model.score(test.repartition(1), ["k", "y"]).collect()}
