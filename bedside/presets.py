@@ -28,6 +28,16 @@ MORTALITY_FEATURES = BINARY_FEATURES + SCALED_FEATURES
 # Chart item codes of the four vital signs used for hypertension, with their feature names.
 VITAL_ITEMS = {220045: "heartrate", 220210: "rbpm", 220277: "spo2", 220181: "bpmm"}
 HEART_RATE_ITEM = 220045
+
+# Chart item codes of each first-day vital sign in the mortality extract; temperature is charted in Fahrenheit.
+EXTRACT_VITALS = [
+    ("heartrate", [220045]), ("sysbp", [220050, 220179]), ("diasbp", [220051, 220180]), ("meanbp", [220052, 220181]),
+    ("resprate", [220210, 224690]), ("tempc", [223761]), ("spo2", [220277]), ("glucose", [220621]),
+]
+ETHNICITIES = ["asian", "black", "hispanic", "white"]
+ADMISSION_TYPES = ["ELECTIVE", "EMERGENCY", "NEWBORN", "URGENT"]
+# First three characters of the ICD-9 codes of hypertensive disease.
+HYPERTENSION_CODES = ["401", "402", "403", "404", "405"]
 VITAL_STATS = ("min", "max", "mean")
 
 # Hypertension feature sets: each vital alone, then all twelve columns.

@@ -51,6 +51,7 @@ def read_extract(spark: SparkSession, path: str, schema: StructType, multiline:
           .option("header", True)
           .option("escape", '"')
           .option("multiLine", multiline)
+          .option("lineSep", "\n")
           .option("mode", "PERMISSIVE")
           .csv(path))
     df = nan_to_null(df)
