@@ -8,10 +8,9 @@ that occurs in nearly every note from overloading one reducer.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedside.operators.ordering import dense_positions
@@ -71,8 +70,8 @@ def fit_idf(train_docs: DataFrame, terms: str) -> DataFrame:
 def tfidf_weights(docs: DataFrame, terms: str, idf: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Unit-length TF-IDF weights per (document row, known term).
 
-    ``docs`` must carry the row key of :func:`with_row_key`. Raw weight is
-    count times idf; unknown terms are ignored; a row with no known term
+    ``docs`` must carry the row key of :func:`with_row_key`, which stays in the
+    output. Raw weight is count times idf; unknown terms are ignored; a row with no known term
     yields no rows. The idf table is joined on term: Spark broadcasts it when
     its measured size is small and otherwise uses a shuffle join, splitting
     skewed partitions of very common terms.
@@ -80,9 +79,8 @@ def tfidf_weights(docs: DataFrame, terms: str, idf: DataFrame, keep: Sequence[st
     counts = term_counts(docs, terms, keep)
     weighted = counts.join(idf.select("term", "idf"), on="term", how="inner").withColumn(
         "raw", F.col("count") * F.col("idf"))
-    norms = weighted.groupBy(*ROW_KEY).agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
-    out = weighted.join(norms, on=ROW_KEY, how="inner")
-    return out.select(*keep, "term", (F.col("raw") / F.col("norm")).alias("weight"))
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(*ROW_KEY)))
+    return weighted.select(*ROW_KEY, *keep, "term", (F.col("raw") / norm).alias("weight"))
 
 
 def umass_coherence(doc_terms: DataFrame, ranked: DataFrame, n_docs: int, eps: float = 1e-12) -> DataFrame:
@@ -90,18 +88,20 @@ def umass_coherence(doc_terms: DataFrame, ranked: DataFrame, n_docs: int, eps: f
 
     ``doc_terms`` holds distinct (row key..., term) pairs; ``ranked`` holds
     (topic, rank, term) with 0-based ranks, at most a few dozen per topic, and
-    is broadcast. Each document's hits for a topic become a bit mask; counting
+    is broadcast; a topic can have at most 63. Each document's hits for a topic become a bit mask; counting
     documents per (topic, mask) gives every single and joint document
     frequency without pairing documents or terms. For each pair with
     ``i > j`` the score is ``ln((D(wi, wj) / N + eps) / (D(wj) / N))``; a topic
     scores the mean over its pairs, NULL when some ``D(wj)`` is zero.
     """
+    max_rank = max(1, ranked.agg(F.max("rank")).first()[0] or 0)
+    if max_rank > 62:
+        raise ValueError("coherence takes at most 63 terms per topic")
     hits = doc_terms.join(F.broadcast(ranked), on="term", how="inner")
     keys = [c for c in doc_terms.columns if c != "term"]
     masks = hits.groupBy(*keys, "topic").agg(F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), rank)")).alias("mask"))
     mask_counts = masks.groupBy("topic", "mask").agg(F.count(F.lit(1)).alias("n"))
     sizes = ranked.groupBy("topic").agg(F.max("rank").alias("top"))
-    max_rank = max(1, ranked.agg(F.max("rank")).first()[0] or 0)
     pairs = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in range(1, max_rank + 1) for j in range(i)]
     bit = lambda k: F.expr(f"shiftright(mask, {k}) & 1")
     exploded = mask_counts.join(sizes, on="topic", how="inner").select(
@@ -116,17 +116,3 @@ def umass_coherence(doc_terms: DataFrame, ranked: DataFrame, n_docs: int, eps: f
     per_pair = scored.withColumn("score", score)
     return per_pair.groupBy("topic").agg(
         F.when(F.count_if(F.col("score").isNull()) == 0, F.avg("score")).alias("coherence"))
-
-
-def umass_direct(docs: Sequence[set], ranked: Sequence[str], eps: float = 1e-12) -> float | None:
-    """Direct UMass coherence of one ranked list over a small in-memory corpus, for checking."""
-    n = len(docs)
-    scores = []
-    for i in range(1, len(ranked)):
-        for j in range(i):
-            d_j = sum(1 for d in docs if ranked[j] in d)
-            if d_j == 0:
-                return None
-            d_ij = sum(1 for d in docs if ranked[i] in d and ranked[j] in d)
-            scores.append(math.log((d_ij / n + eps) / (d_j / n)))
-    return sum(scores) / len(scores)

@@ -77,7 +77,7 @@ def tfidf_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     notes = read_table(spark, base_dir, "adult_notes")
     idf = fit_note_idf(notes)
     docs = tfidf_documents(with_row_key(notes).where(F.col("train").isin(0, 1)))
-    return tfidf_weights(docs, "terms", idf, ["icustay_id", "train"])
+    return tfidf_weights(docs, "terms", idf, ["icustay_id", "train"]).drop(*ROW_KEY)
 
 
 def keyword_umass_coherence(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ Sources are Parquet files arriving in a folder. Every job keeps a
 checkpoint, so a stopped job restarts where it left off without losing or
 repeating rows. Keyed aggregates keep their running state in Spark's state
 store with no watermark: late rows (stored days after they were charted) are
-still counted. Results per key go to an :class:`UpsertLog`; per-note results
-go to the exactly-once Parquet file sink.
+still counted. Results per key go to an :class:`UpsertLog`; token lists go to
+the exactly-once Parquet file sink.
 
 Each job runs until the rows available at start are processed
 (``availableNow``) and returns the resulting table; pass ``trigger`` to run it
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from bedside.functions.text import clean_text, clean_tokens, long_terms
 from bedside.operators.features import wide_item_stats
 from bedside.operators.text_model import TextModel
-from bedside.plans.mortality import fit_text
+from bedside.plans.mortality import fit_text, note_documents
 from bedside.presets import HEART_RATE_ITEM, VITAL_ITEMS
 from bedside.session import work_path
 from bedside.sources.schemas import SCHEMAS
@@ -138,7 +138,7 @@ def streaming_note_cleaning(spark: SparkSession, base_dir: str, paths: StreamPat
 def streaming_note_mortality_scores(spark: SparkSession, base_dir: str, paths: StreamPaths | None = None,
                                     model_path: str | None = None, source_dir: str | None = None,
                                     max_files: int | None = None, trigger: dict | None = None) -> DataFrame:
-    """Score every arriving note with the persisted text mortality model, appended by row id.
+    """Score every arriving note with the persisted text mortality model, one row for each row id.
 
     Without ``model_path`` the model lies beside the result table: it is fitted
     on the notes extract if none is there yet, and a restarted job goes on with
@@ -152,11 +152,10 @@ def streaming_note_mortality_scores(spark: SparkSession, base_dir: str, paths: S
     except AnalysisException:
         if not own:
             raise
-        fit_text(read_table(spark, base_dir, "adult_notes")).save(spark, model_path)
+        fit_text(note_documents(read_table(spark, base_dir, "adult_notes"))).save(spark, model_path)
         model = TextModel.load(spark, model_path)
     notes = _source(spark, base_dir, "noteevents", source_dir, max_files)
     docs = notes.select("row_id", "hadm_id", long_terms(clean_text("text", lowercase=False)).alias("terms"))
-    scores = model.score(docs).select("row_id", "hadm_id", "probability")
-    _run(scores.writeStream.format("parquet").outputMode("append").option("path", p.table)
-         .option("checkpointLocation", p.checkpoint), trigger)
-    return spark.read.parquet(p.table)
+    log = UpsertLog(p.table, ["row_id"], transform=lambda batch: model.score(batch).drop("prediction"))
+    _run(docs.writeStream.foreachBatch(log.write_batch).option("checkpointLocation", p.checkpoint), trigger)
+    return log.current(spark)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from collections.abc import Sequence
 
 import duckdb
 import numpy as np
@@ -107,3 +108,17 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float =
 
 def spark_rows(df) -> pd.DataFrame:
     return df.toPandas()
+
+
+def umass_direct(docs: Sequence[set], ranked: Sequence[str], eps: float = 1e-12) -> float | None:
+    """Direct UMass coherence of one ranked list over a small in-memory corpus, for checking."""
+    n = len(docs)
+    scores = []
+    for i in range(1, len(ranked)):
+        for j in range(i):
+            d_j = sum(1 for d in docs if ranked[j] in d)
+            if d_j == 0:
+                return None
+            d_ij = sum(1 for d in docs if ranked[i] in d and ranked[j] in d)
+            scores.append(math.log((d_ij / n + eps) / (d_j / n)))
+    return sum(scores) / len(scores)

@@ -2,12 +2,11 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from bedside.operators.features import apply_scaler
 from bedside.operators.linear import LinearModel, rank_influence
+from bedside.operators.text import tfidf_weights
 from bedside.plans import hypertension, mortality
-from bedside.plans.notes import tfidf_documents
 from bedside.presets import MORTALITY_FEATURES
 from bedside.sources.tables import read_table
 
@@ -32,19 +31,26 @@ def test_tabular_fit_is_stationary(spark, sf001):
 
 
 def test_text_fit_meets_l1_conditions(spark, sf001):
-    notes = read_table(spark, sf001, "adult_notes")
-    model = mortality.fit_text(notes)
-    train = tfidf_documents(notes.where("train = 1 AND mort_icu IN (0, 1)"))
-    feats = model.pipeline.transform(train.select("terms", F.col("mort_icu").cast("double").alias("label")))
-    rows = feats.select("features", "label").collect()
-    X = np.array([r.features.toArray() for r in rows])
-    y = np.array([r.label for r in rows])
-    w = model.logistic.coefficients.toArray()
-    g = mortality.TEXT_C * X.T @ (_sigmoid(X @ w) - y)
+    """The optimum holds over the whole vocabulary, terms left out of the fit included."""
+    docs = mortality.note_documents(read_table(spark, sf001, "adult_notes"))
+    model = mortality.fit_text(docs)
+    train = docs.where("train = 1 AND mort_icu IN (0, 1)")
+    labels = {(r._file, r._row): r.mort_icu for r in train.collect()}
+    coefs = {r.term: r.coef for r in model.terms.collect()}
+    row, col = {k: i for i, k in enumerate(labels)}, {t: i for i, t in enumerate(coefs)}
+    X = np.zeros((len(row), len(col) + 1))
+    X[:, -1] = 1.0
+    for r in tfidf_weights(train, "terms", model.terms, []).collect():
+        X[row[r._file, r._row], col[r.term]] = r.weight
+    w = np.array([*coefs.values(), model.bias])
+    g = mortality.TEXT_C * X.T @ (_sigmoid(X @ w) - np.array(list(labels.values())))
     nz = np.abs(w) > 1e-8
+    assert 1 < nz.sum() < len(w) and model.n_train == len(labels)
     assert np.all(np.abs(g[~nz]) <= 1 + 1e-3)
     assert np.allclose(g[nz], -np.sign(w[nz]), atol=1e-3)
-    empty = model.score(spark.createDataFrame([([],)], "terms array<string>")).first().probability
+    scores = {(r._file, r._row): r.probability for r in model.score(train.drop("train", "mort_icu")).collect()}
+    assert np.allclose([scores[k] for k in labels], _sigmoid(X @ w))
+    empty = model.score(spark.createDataFrame([(1, [])], "k int, terms array<string>")).first().probability
     assert empty == pytest.approx(_sigmoid(model.bias))
 
 
@@ -77,12 +83,39 @@ def test_hypertension_models_report_every_set(spark, sf001, tmp_path):
 def test_ensemble_scores_stays_without_notes_as_empty_documents(spark, sf001):
     icu = read_table(spark, sf001, "adult_icu")
     notes = read_table(spark, sf001, "adult_notes")
-    models = mortality.MortalityModels(mortality.fit_tabular_model(icu), mortality.fit_text(notes))
-    scores = mortality.ensemble_scores(icu, notes, models).toPandas()
-    noted = {r.icustay_id for r in notes.where("chartext IS NOT NULL").select("icustay_id").collect()}
-    lonely = scores[~scores["icustay_id"].isin(noted)]
+    docs = mortality.note_documents(notes)
+    models = mortality.MortalityModels(mortality.fit_tabular_model(icu), mortality.fit_text(docs))
+    noted = mortality.score_needed_notes(icu, docs, models.text)
+    scores = mortality.ensemble_scores(icu, noted, models).toPandas()
+    noted_stays = {r.icustay_id for r in notes.where("chartext IS NOT NULL").select("icustay_id").collect()}
+    lonely = scores[~scores["icustay_id"].isin(noted_stays)]
     assert len(lonely) > 0
     assert np.allclose(lonely["p_text"], _sigmoid(models.text.bias))
     assert np.allclose(scores["probability"], (scores["p_tabular"] + scores["p_text"]) / 2)
     tabular = {r.icustay_id for r in mortality.score_tabular(icu, models.tabular).collect()}
     assert set(scores["icustay_id"]) == tabular
+    per_stay = notes.groupBy("icustay_id").count().toPandas().set_index("icustay_id")["count"]
+    assert len(scores) == sum(per_stay.get(stay, 1) for stay in tabular)
+
+
+def _auc(labels, scores):
+    """Share of (positive, negative) pairs in the right order, ties as one half."""
+    pos, neg = (np.array([s for y, s in zip(labels, scores) if y == k]) for k in (1, 0))
+    return float(np.mean((pos[:, None] > neg) + 0.5 * (pos[:, None] == neg)))
+
+
+def test_mortality_study_reports_what_it_wrote(spark, sf001, tmp_path):
+    metrics = {r.model: r for r in mortality.mortality_study(spark, sf001, str(tmp_path / "s")).collect()}
+    assert set(metrics) == {"tabular", "text", "ensemble"} and metrics["ensemble"].accuracy is None
+    for name, m in metrics.items():
+        rows = spark.read.parquet(str(tmp_path / "s" / f"scores_{name}")).toPandas()
+        known = rows.dropna(subset=["mort_icu"])
+        assert m.n_test == len(rows)
+        assert m.auc == pytest.approx(_auc(known["mort_icu"], known["probability"]), abs=1e-9)
+        if name != "ensemble":
+            assert m.accuracy == pytest.approx(((known["probability"] > 0.5) == known["mort_icu"]).mean())
+        curve = spark.read.parquet(str(tmp_path / "s" / "roc")).where(f"model = '{name}'").toPandas()
+        ends = curve.sort_values(["fpr", "tpr"])[["fpr", "tpr"]].to_numpy()
+        assert tuple(ends[0]) == (0.0, 0.0) and tuple(ends[-1]) == (1.0, 1.0)
+    words = spark.read.parquet(str(tmp_path / "s" / "influence_text")).toPandas()
+    assert sorted(zip(words["kind"], words["rank"])) == [(k, r) for k in ("high", "low", "zero") for r in range(1, 6)]

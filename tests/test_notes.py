@@ -4,10 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from bedside.functions.text import clean_text, clean_tokens, long_terms
-from bedside.operators.text import ROW_KEY, bag_of_words, fit_idf, tfidf_weights, umass_coherence, \
-    umass_direct, vocabulary
+from bedside.operators.text import ROW_KEY, bag_of_words, fit_idf, tfidf_weights, umass_coherence, vocabulary
 from bedside.plans import notes
-from tests.conftest import assert_same_rows, duck_query, spark_rows
+from tests.conftest import umass_direct, assert_same_rows, duck_query, spark_rows
 
 NOTES = [(1, 1, 0, "The pulse is weak, pulse 2"), (2, 1, 1, "the pulse is strong"), (3, 1, 0, None),
          (4, 0, 0, "Weak café")]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bedside.operators.text_model import TextModel
 from bedside.plans import cohort, notes, vitals
-from bedside.plans.mortality import fit_text
+from bedside.plans.mortality import fit_text, note_documents
 from bedside.plans.notes import tfidf_documents
 from bedside.sources.tables import read_table
 from bedside.streaming import jobs
@@ -78,7 +78,7 @@ def test_note_streams_cover_every_note_once(spark, sf001, tmp_path):
     assert_same_rows(spark_rows(got.select(*expected.columns)), spark_rows(expected))
 
     model_path = str(tmp_path / "model")
-    fit_text(read_table(spark, sf001, "adult_notes")).save(spark, model_path)
+    fit_text(note_documents(read_table(spark, sf001, "adult_notes"))).save(spark, model_path)
     scored = jobs.streaming_note_mortality_scores(spark, sf001, paths=StreamPaths.under(str(tmp_path / "score")),
                                                   model_path=model_path, source_dir=str(inbox), max_files=1)
     rows = {r.row_id: r.probability for r in scored.collect()}
