@@ -119,3 +119,15 @@ def test_mortality_study_reports_what_it_wrote(spark, sf001, tmp_path):
         assert tuple(ends[0]) == (0.0, 0.0) and tuple(ends[-1]) == (1.0, 1.0)
     words = spark.read.parquet(str(tmp_path / "s" / "influence_text")).toPandas()
     assert sorted(zip(words["kind"], words["rank"])) == [(k, r) for k in ("high", "low", "zero") for r in range(1, 6)]
+
+
+def test_hypertension_metrics_and_curves_follow_from_the_scores(spark, sf001):
+    metrics = {r.feature_set: r for r in hypertension.hypertension_vitals_models(spark, sf001).collect()}
+    scores = hypertension.hypertension_vitals_scores(spark, sf001).toPandas()
+    curves = hypertension.hypertension_vitals_roc(spark, sf001).toPandas()
+    assert set(scores["feature_set"]) == set(curves["feature_set"]) == set(metrics)
+    for name, rows in scores.groupby("feature_set"):
+        assert rows["hadm_id"].is_unique and len(rows) == metrics[name].n_test
+        assert metrics[name].auc == pytest.approx(_auc(rows["hypertension"], rows["probability"]), abs=1e-6)
+        ends = curves[curves["feature_set"] == name].sort_values(["fpr", "tpr"])[["fpr", "tpr"]].to_numpy()
+        assert tuple(ends[0]) == (0.0, 0.0) and tuple(ends[-1]) == (1.0, 1.0)
