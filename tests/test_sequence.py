@@ -5,6 +5,8 @@ import pytest
 
 from bedside.operators.sequence import SequenceModel, fit_sequence_classifier, flatten, init_params, \
     loss_and_grads, unflatten, _pad
+from bedside.plans import sequences
+from bedside.presets import VITAL_ITEMS
 
 
 def test_gradients_match_finite_differences():
@@ -52,3 +54,17 @@ def test_learns_order_and_scores_stably(spark, tmp_path):
     again = SequenceModel.load(spark, str(tmp_path / "m"))
     reloaded = {r.k: r.probability for r in again.score(test, ["k"]).collect()}
     assert all(reloaded[k] == pytest.approx(one[k], abs=1e-12) for k in one)
+
+
+def test_saved_models_score_identically(spark, sf0001):
+    rows = sequences.sequence_model_persistence(spark, sf0001).collect()
+    assert {r.signal for r in rows} <= set(VITAL_ITEMS.values()) and rows
+    assert all(r.n_scored > 0 and r.max_abs_diff == 0.0 and r.n_unmatched == 0 for r in rows)
+
+
+def test_sequence_curves_run_from_the_origin_to_one(spark, sf0001):
+    curves = sequences.hypertension_sequence_roc(spark, sf0001).toPandas()
+    assert len(curves) > 0
+    for _, points in curves.groupby("signal"):
+        ends = points.sort_values(["fpr", "tpr"])[["fpr", "tpr"]].to_numpy()
+        assert tuple(ends[0]) == (0.0, 0.0) and tuple(ends[-1]) == (1.0, 1.0)
