@@ -49,8 +49,13 @@ _NOTE_COLUMNS = ["icustay_id", "train", "mort_icu", "chartext"]
 
 
 def repeat_rows(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows equal in ``cols`` to an earlier row: a value occurring k times contributes k - 1 (NULLs equal)."""
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k")).agg(
+    """Rows equal in ``cols`` to an earlier row: a value occurring k times contributes k - 1 (NULLs equal).
+
+    Texts are compared by a 256-bit hash, so whole notes are not shuffled.
+    """
+    kinds = dict(df.dtypes)
+    keys = [F.sha2(c, 256).alias(c) if kinds[c] == "string" else F.col(c) for c in cols]
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k")).agg(
         F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).cast("bigint").alias("n"))
 
 
