@@ -9,7 +9,6 @@ positions, and the covered words are merged into spans.
 
 from __future__ import annotations
 
-import string
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
