@@ -184,17 +184,18 @@ def link_fingerprints(prints: DataFrame, distance: int = 2, crowded: int = 50) -
 
 
 def near_duplicate_groups(hashed: DataFrame, distance: int = 2) -> DataFrame:
-    """``print, component_id`` for the distinct fingerprints of (doc_id, print).
+    """``print, component, component_id`` for the distinct fingerprints of (doc_id, print).
 
-    The component is the smallest document id reachable by links, NULL if no
-    document of the group has an id.
+    ``component`` is the smallest fingerprint reachable by links and tells
+    groups apart. ``component_id`` is the smallest document id of the group,
+    NULL if none of its documents has an id; groups can have it in common.
     """
     prints = stored(hashed.groupBy("print").agg(F.min("doc_id").alias("doc_id")), "fingerprints")
     linked = connected_components(link_fingerprints(prints, distance))
     linked = linked.withColumnRenamed("node", "print")
     named = prints.join(linked, on="print", how="left").withColumn("component", F.coalesce("component", "print"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return named.join(least, on="component").select("print", "component_id")
+    return named.join(least, on="component").select("print", "component", "component_id")
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -216,9 +217,10 @@ def keep_one_per_group(docs: DataFrame, distance: int = 2) -> DataFrame:
     fingerprint any one stays; columns are unchanged.
     """
     hashed = stored(docs.select("doc_id", simhash("text").alias("print")), "hashed")
-    groups = near_duplicate_groups(hashed, distance)
-    chosen = hashed.join(groups, on="print").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    chosen = chosen.groupBy(F.col("component_id").alias("_id")).agg(F.min("print").alias("_print"))
+    members = hashed.join(near_duplicate_groups(hashed, distance), on="print")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "print")).alias("first")
+    chosen = members.groupBy("component").agg(first).select(
+        F.col("first.doc_id").alias("_id"), F.col("first.print").alias("_print"))
     marked = docs.withColumn("_print", simhash("text")).dropDuplicates(["doc_id", "_print"])
     kept = marked.join(chosen, marked["doc_id"].eqNullSafe(chosen["_id"]) & (marked["_print"] == chosen["_print"]),
                        "left_semi")

@@ -103,6 +103,18 @@ def test_groups_match_all_pairs(spark, distance, crowd):
     assert got == {p: min(members[root[p]]) for p in prints}
 
 
+def test_every_group_keeps_one_row_whatever_its_ids(spark, prose):
+    rng = random.Random(12)
+    texts = [prose(rng, "the an on er ing th ed and", 40) for _ in range(12)]
+    # Groups without ids, groups that share their smallest id, and a group with and without ids.
+    rows = [(None, t) for t in texts[:6]] + [(None, texts[0])] + [(7, t) for t in texts[6:10]]
+    rows += [(8, texts[6]), (9, texts[7]), (None, texts[10]), (20, texts[10]), (21, texts[10]), (7, texts[11])]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+    ids = {r.text: r.doc_id for r in kept}
+    assert [ids[t] for t in texts] == [None] * 6 + [7] * 4 + [20, 7]
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 100), (200, 201), (201, 200)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).groupBy("component").count().collect()
