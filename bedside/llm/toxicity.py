@@ -41,7 +41,7 @@ def _one_letter(char: str) -> str:
     return "i" if low == "l" else low if low.isascii() and low.isalpha() else " "
 
 
-_MERGED = bytes(b if b > 127 else ord(_one_letter(chr(b))) for b in range(256))
+_MERGED = np.array([ord(_one_letter(chr(c))) for c in range(128)], dtype="<u4")
 
 
 def character_model(texts: DataFrame) -> np.ndarray:
@@ -104,11 +104,51 @@ _DISGUISED = re.compile(
     r"|[a-z0-9@$!|+]*([a-z])\1\1[a-z0-9@$!|+]*|(?:[a-z0-9@$!|+][ .*_-]){3,}[a-z0-9@$!|+])(?![^\W_])")
 
 
+#: What is written without a separator, from its first letter on.
+_PIECE = re.compile("[^" + re.escape("".join(chr(c) for c in range(128) if _MERGED[c] == ord(" "))) + "]*")
+
+
 def restore(text: str | None, model: np.ndarray) -> str:
     """The text in lower case with every stretch that looks disguised decoded; long runs of digits stay."""
     return _DISGUISED.sub(lambda m: decode(m[0], model) if len(m[0]) <= 60 else m[0], (text or "").lower())
 
 
+def _squeeze(letters: str) -> str:
+    return re.sub(r"(.)\1+", r"\1", letters)
+
+
+def outline(plain: str) -> tuple[str, np.ndarray, np.ndarray]:
+    """The merged letters of a text without repeats and separators, with the places they were written at.
+
+    A blank or a dot stands before each letter that begins a piece. At a dot the
+    piece can go on with the word before it: nothing but marks is between them,
+    or one of the two is a single letter. At a blank a new word begins. The
+    second and third result are, for every character, where its letter is
+    written first and where the last piece that begins with it starts.
+    """
+    codes = np.frombuffer(plain.encode("utf-32-le"), dtype="<u4")
+    merged = np.where(codes < 128, _MERGED[np.minimum(codes, 127)], codes)
+    at = np.flatnonzero(merged != ord(" "))
+    if not len(at):
+        return "", at, at
+    letters, gap = merged[at], np.diff(at) - 1
+    changed, begins = letters[1:] != letters[:-1], np.r_[True, gap > 0]
+    piece = np.cumsum(begins) - 1
+    single = (np.bincount(piece[1:][changed & (gap == 0)], minlength=piece[-1] + 1) == 0)[piece]
+    blanks = np.cumsum((codes == 32) | ((codes >= 9) & (codes <= 13)))[at]
+    apart = np.r_[True, (gap > 3) | ((blanks[1:] > blanks[:-1]) & ~single[1:] & ~single[:-1])]
+    first = np.flatnonzero(apart | np.r_[True, changed])
+    start = np.maximum.reduceat(np.where(begins, at, -1), first)
+    marked = start >= 0
+    place = np.arange(len(first)) + np.cumsum(marked)
+    out = np.zeros(place[-1] + 1, dtype="<u4")
+    out[place] = letters[first]
+    out[place[marked] - 1] = np.where(apart[first[marked]], ord(" "), ord("."))
+    written = np.zeros((2, len(out)), dtype=np.int64)
+    written[:, place] = at[first], start
+    return out.tobytes().decode("utf-32-le"), written[0], written[1]
+
+
 @dataclass
 class ToxicWords:
     """Rules (beginning, times) with the share of toxic texts among those that meet them, and the character model."""
@@ -118,28 +158,32 @@ class ToxicWords:
     known: dict[str, str] = field(default_factory=dict)
 
     def pattern(self) -> re.Pattern | None:
-        """Finds, in merged letters, words that can begin in a toxic way, written together or letter by letter."""
-        forms = set()
-        for beginning, _ in self.rules:
-            merged = re.sub(r"(.)\1+", r"\1", "".join(_one_letter(c) if c.isascii() else c for c in beginning))
-            letters = [f"(?:{c})+" for c in merged]
-            forms |= {"".join(letters) + "[^ ]*", " {1,3}".join(letters) + "(?= )"}
-        return re.compile(f" (?:{'|'.join(sorted(forms))})".encode()) if forms else None
+        """Finds, in the outline of a text, words that can begin in a toxic way, in one piece or in several."""
+        forms = {_squeeze("".join(_one_letter(c) if c.isascii() else c for c in b)) for b, _ in self.rules}
+        either = "|".join(r"\.?".join(map(re.escape, f)) for f in sorted(forms, key=lambda f: (-len(f), f)))
+        return re.compile(f"[ .](?=({either}))") if forms else None
 
     def found(self, text: str | None, pattern: re.Pattern) -> list[str]:
         """Words of one whole text, restored from disguise, that begin in a toxic way."""
-        plain = f" {text or ''} ".lower().encode()
+        plain = (text or "").lower()
+        letters, first, start = outline(plain)
         beginnings = tuple({b for b, _ in self.rules})
-        words = []
-        for match in pattern.finditer(plain.translate(_MERGED)):
-            written = plain[match.start() + 1:match.end()].decode()
+        words, end = [], 0
+        for match in pattern.finditer(letters):
+            begin = start[match.end()]
+            if begin < end:
+                continue
+            last = first[match.end(1) - 1]
+            written = plain[begin:last] + _PIECE.match(plain, last)[0]
             if written not in self.known:
                 if len(self.known) > 100_000:
                     self.known.clear()
-                clear = written.startswith(beginnings) or len(written) > 60
+                clear = written.isalpha() and written.startswith(beginnings) or len(written) > 60
                 self.known[written] = written if clear else decode(written, self.model)
-            words.append(self.known[written])
-        return [w for w in words if w.startswith(beginnings)]
+            if self.known[written].startswith(beginnings):
+                words.append(self.known[written])
+                end = begin + len(written)
+        return words
 
     def probability(self, text: str | None, pattern: re.Pattern | None) -> float:
         """Chance that at least one rule that the text meets is right about it."""

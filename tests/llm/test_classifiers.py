@@ -86,6 +86,16 @@ def test_disguised_words_are_restored(labelled):
     assert words.probability("blurghead blurgface", pattern) == pytest.approx(0.8)
 
 
+def test_words_split_in_some_places_are_found(labelled):
+    words = ToxicWords({("zorgface", 1): 0.9, ("zorg", 3): 0.5}, character_model(labelled[0]))
+    pattern = words.pattern()
+    # Made-up insults, split by marks and blanks and with repeated letters.
+    for text in ("a zorg-face", "zo.rgface", "the zo r g f a c e", "z z o r g f a c e", "is z-0rg_faace", "zz oo rr gg f ace"):
+        assert words.probability(text, pattern) == pytest.approx(0.9), text
+    for text in ("the zorg face", "zorg. Face", "a zo on", "the\nzorg\nface", "...", "ing z"):
+        assert words.probability(text, pattern) == 0.0, text
+
+
 def test_odd_rows_and_empty_tables(spark, odd_documents, no_documents, tmp_path):
     labels = spark.createDataFrame([(4, 1, 0), (4, 1, 0), (5, 0, 1), (5, 1, 0), (None, 1, 1), (6, None, None)], LABELS)
     for name, docs, marks in (("odd", odd_documents, labels), ("none", no_documents, labels.limit(0)),
