@@ -69,10 +69,14 @@ def character_model(texts: DataFrame) -> np.ndarray:
     return np.log(chance).astype(np.float32)
 
 
+#: A character three times or more, in one piece or with separators.
+_DRAWN_OUT = re.compile(r"(.)([\W_]{0,3}\1){2,}")
+
+
 def _meanings(written: str, at: int) -> list[tuple[str, float]]:
     """What the character at a place of a suspicious stretch can mean, with costs."""
     char = written[at]
-    before = written[:at].rstrip(" .,;:-_*/\\")[-1:]
+    before = written[max(0, at - 20):at].rstrip(" .,;:-_*/\\")[-1:]
     letters = LOOKALIKES.get(char, char if char.isalpha() else "")
     out = [(c, LOOKALIKE if char in LOOKALIKES else 0.0) for c in letters]
     if not letters:
@@ -83,20 +87,29 @@ def _meanings(written: str, at: int) -> list[tuple[str, float]]:
 
 
 def decode(written: str, model: np.ndarray) -> str:
-    """The likeliest meaning of a stretch of characters, taken as whole words."""
-    paths = {(0, 0, 0): (0.0, "")}
+    """The likeliest meaning of a stretch of characters, taken as whole words.
+
+    A character repeated more than twice says no more than one written twice.
+    Paths share their beginnings, so the work grows with the length only.
+    """
+    written = _DRAWN_OUT.sub(r"\1\2", written)
+    paths: dict[tuple, tuple[float, tuple | None]] = {(0, 0, 0): (0.0, None)}
     for at in range(len(written) + 1):
         options = _meanings(written, at) if at < len(written) else [(" ", 0.0)]
-        ahead: dict[tuple, tuple[float, str]] = {}
-        for state, (score, text) in paths.items():
+        ahead: dict[tuple, tuple[float, tuple | None]] = {}
+        for state, (score, path) in paths.items():
             for symbol, cost in options:
                 code = None if not symbol else SYMBOLS.index(symbol) if symbol.isascii() else _N - 1
                 to = state if code is None else (*state[1:], code)
                 total = score + cost + (0.0 if code is None else float(model[(*state, code)]))
                 if to not in ahead or total > ahead[to][0]:
-                    ahead[to] = (total, text + symbol)
+                    ahead[to] = (total, (path, symbol) if symbol else path)
         paths = ahead
-    return max(paths.values())[1].strip()
+    path, symbols = max(paths.values(), key=lambda p: p[0])[1], []
+    while path:
+        path, symbol = path
+        symbols.append(symbol)
+    return "".join(reversed(symbols)).strip()
 
 
 _DISGUISED = re.compile(
@@ -110,7 +123,7 @@ _PIECE = re.compile("[^" + re.escape("".join(chr(c) for c in range(128) if _MERG
 
 def restore(text: str | None, model: np.ndarray) -> str:
     """The text in lower case with every stretch that looks disguised decoded; long runs of digits stay."""
-    return _DISGUISED.sub(lambda m: decode(m[0], model) if len(m[0]) <= 60 else m[0], (text or "").lower())
+    return _DISGUISED.sub(lambda m: decode(m[0], model), (text or "").lower())
 
 
 def _squeeze(letters: str) -> str:
@@ -178,7 +191,7 @@ class ToxicWords:
             if written not in self.known:
                 if len(self.known) > 100_000:
                     self.known.clear()
-                clear = written.isalpha() and written.startswith(beginnings) or len(written) > 60
+                clear = written.isalpha() and written.startswith(beginnings)
                 self.known[written] = written if clear else decode(written, self.model)
             if self.known[written].startswith(beginnings):
                 words.append(self.known[written])

@@ -7,7 +7,7 @@ import pytest
 
 from bedside.llm.language import document_languages, fit_languages
 from bedside.llm.quality import STATISTICS, document_quality, keep_good_documents, text_statistics
-from bedside.llm.toxicity import ToxicWords, character_model, decode, document_toxicity
+from bedside.llm.toxicity import ToxicWords, character_model, decode, document_toxicity, restore
 
 EN, DE = "the an on er ing th ed and", "sch ein ung ü der ß keit ich"
 LABELS = "doc_id long, quality int, toxic int"
@@ -96,6 +96,16 @@ def test_words_split_in_some_places_are_found(labelled):
         assert words.probability(text, pattern) == 0.0, text
 
 
+def test_long_stretches_are_restored(labelled):
+    model = character_model(labelled[0])
+    words = ToxicWords({("zorgface", 1): 0.9}, model)
+    # Made-up insults, drawn out or in a sentence spelled letter by letter.
+    for text in ("z" + "o" * 90 + "rgface", "z" + " o" * 90 + " r g f a c e", "zorgf" + "4" * 5000 + "ce"):
+        assert words.probability(text, words.pattern()) == pytest.approx(0.9), text
+        assert "zorgface" in restore(text, model), text
+    assert restore(" ".join("zorgface" * 10), model).count("zorgface") == 10
+
+
 def test_odd_rows_and_empty_tables(spark, odd_documents, no_documents, tmp_path):
     labels = spark.createDataFrame([(4, 1, 0), (4, 1, 0), (5, 0, 1), (5, 1, 0), (None, 1, 1), (6, None, None)], LABELS)
     for name, docs, marks in (("odd", odd_documents, labels), ("none", no_documents, labels.limit(0)),
