@@ -5,15 +5,18 @@ written. Wherever written characters could stand for a toxic word, the lattice
 of their possible meanings is decoded with the Viterbi algorithm under a
 character model counted over the whole corpus, and the restored words are
 scored. What makes a text toxic is learned from labelled documents as rules: at
-least so many words, for each started thousand, that begin in a certain way.
+least so many words that begin in a certain way, for each thousand of the text
+or in its worst stretch.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from math import log2
 
 import numpy as np
 import pandas as pd
@@ -176,12 +179,12 @@ class ToxicWords:
         either = "|".join(r"\.?".join(map(re.escape, f)) for f in sorted(forms, key=lambda f: (-len(f), f)))
         return re.compile(f"[ .](?=({either}))") if forms else None
 
-    def found(self, text: str | None, pattern: re.Pattern) -> list[str]:
-        """Words of one whole text, restored from disguise, that begin in a toxic way."""
+    def found(self, text: str | None, pattern: re.Pattern) -> list[tuple[str, int]]:
+        """Words of one whole text, restored from disguise, that begin in a toxic way, and the blanks before each."""
         plain = (text or "").lower()
         letters, first, start = outline(plain)
         beginnings = tuple({b for b, _ in self.rules})
-        words, end = [], 0
+        words, end, blanks, counted = [], 0, 0, 0
         for match in pattern.finditer(letters):
             begin = start[match.end()]
             if begin < end:
@@ -194,7 +197,8 @@ class ToxicWords:
                 clear = written.isalpha() and written.startswith(beginnings)
                 self.known[written] = written if clear else decode(written, self.model)
             if self.known[written].startswith(beginnings):
-                words.append(self.known[written])
+                blanks, counted = blanks + plain.count(" ", counted, begin), begin
+                words.append((self.known[written], blanks))
                 end = begin + len(written)
         return words
 
@@ -203,7 +207,7 @@ class ToxicWords:
         words = self.found(text, pattern) if pattern else []
         clean = 1.0
         for (beginning, times), share in self.rules.items() if words else ():
-            if sum(w.startswith(beginning) for w in words) >= times * thousands(text.count(" ")):
+            if times <= density([at for w, at in words if w.startswith(beginning)], text.count(" ")):
                 clean *= 1.0 - share
         return 1.0 - clean
 
@@ -224,19 +228,36 @@ def thousands(words: int) -> float:
     return max(1.0, words / 1000)
 
 
+def density(places: list[int], words: int) -> float:
+    """How often something stands in each thousand words, from its ascending places in a text of so many words.
+
+    This is the mean over the text or, if higher, the number in the fullest
+    stretch of a thousand words. The more stretches a text has, the likelier one
+    is full by accident, so each doubling of the text takes one off that number.
+    """
+    unit = thousands(words)
+    mean, off = len(places) / unit, log2(unit)
+    if len(places) - off <= mean:
+        return mean
+    return max(mean, max(bisect_left(places, at + 1000) - i for i, at in enumerate(places)) - off)
+
+
 def _beginnings(word: str) -> list[str]:
     return [word[:size] for size in range(3, min(len(word), 12) + 1)]
 
 
 def _met(text: str, known: set[str], most: int = 4) -> set[tuple[str, int]]:
     """Rules with ``known`` beginnings that the words of a text meet, for up to ``most`` times."""
-    words, beginnings = Counter(text.split()), Counter()
-    for word, n in words.items():
+    words, places = defaultdict(list), defaultdict(list)
+    for at, word in enumerate(text.split()):
+        words[word].append(at)
+    for word, found in words.items():
         for beginning in _beginnings(word):
             if beginning in known:
-                beginnings[beginning] += n
-    unit = thousands(sum(words.values()))
-    return {(b, k) for b, n in beginnings.items() for k in range(1, most + 1) if n >= k * unit}
+                places[beginning] += found
+    size = sum(map(len, words.values()))
+    often = {b: most if len(p) >= most * thousands(size) else density(sorted(p), size) for b, p in places.items()}
+    return {(b, k) for b, n in often.items() for k in range(1, most + 1) if n >= k}
 
 
 def choose_rules(toxic: list[str], clean: list[str], scale: float) -> dict[tuple[str, int], float]:

@@ -106,6 +106,15 @@ def test_long_stretches_are_restored(labelled):
     assert restore(" ".join("zorgface" * 10), model).count("zorgface") == 10
 
 
+def test_toxic_passage_of_a_long_text_counts(labelled):
+    insults = [f"{a}{b}" for a in ("zorg", "blurg") for b in ("face", "head", "nose", "toe", "ear")]
+    words = ToxicWords({(w, k): 0.9 for w in insults for k in (1, 4)}, character_model(labelled[0]))
+    clean = "ing " * 10000
+    # Made-up insults in one passage, and the same number of one of them spread over the text.
+    assert words.probability(clean + " ".join(insults * 10) + " " + clean, words.pattern()) > 0.99
+    assert words.probability(("ing " * 2000 + "zorgface ") * 10, words.pattern()) == 0.0
+
+
 def test_odd_rows_and_empty_tables(spark, odd_documents, no_documents, tmp_path):
     labels = spark.createDataFrame([(4, 1, 0), (4, 1, 0), (5, 0, 1), (5, 1, 0), (None, 1, 1), (6, None, None)], LABELS)
     for name, docs, marks in (("odd", odd_documents, labels), ("none", no_documents, labels.limit(0)),
