@@ -3,7 +3,7 @@
 Each source gets a target number of words. Whole passes over the source come
 first; what is left of the target is filled in the order of Efraimidis and
 Spirakis, in which every document draws an exponential number divided by its
-quality weight, and the running sum of sizes decides where to stop. Everything
+quality weight, and every document that still fits is taken. Everything
 is built-in column functions.
 """
 
@@ -59,10 +59,11 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: Sequenc
     """Add ``size``, ``source_size``, ``target`` and ``repeats`` to every row of ``docs`` (doc_id, source, ...).
 
     ``repeats`` says how often the mix takes the row: all rows of a source as
-    often as the target holds the whole source, and some once more. After the
-    last row that fits, the one row that best fills the gap is added, so a
-    source misses its target by less than its smallest rows. A row of size 0 is
-    taken with the whole passes only. Columns of the same names are replaced.
+    often as the target holds the whole source, and some once more: each that
+    still fits, in drawing order, or fewer and one row that fills the gap
+    better. So a source misses its target by no more than it would by taking
+    every row that fits. A row of size 0 is taken with the
+    whole passes only. Columns of the same names are replaced.
     """
     rows = docs.withColumns({
         "size": size.cast("bigint"), "_row": F.monotonically_increasing_id(),
@@ -74,27 +75,41 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: Sequenc
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(F.lit(1))
     targets = stored(targets.withColumn("passes", passes).withColumn(
         "rest", F.greatest(F.col("target") - F.col("passes") * F.col("source_size"), F.lit(0.0))), "targets")
-    drawn = running_totals(rows.where("size > 0").select("_key", "_draw", "_row", "size"), ["_key"],
-                           [F.col("_draw"), F.col("_row")], ["size"])
-    drawn = drawn.join(targets, drawn["_key"] == targets["source_key"])
-    # The last row taken, in drawing order, of every source, and what is still missing then.
-    fits = F.col("cum_size") <= F.col("rest")
     place = F.struct("_draw", "_row")
-    last = stored(drawn.groupBy("source_key").agg(
-        F.max(F.when(fits, place)).alias("last"),
-        F.max(F.col("rest")).alias("rest"), F.coalesce(F.max(F.when(fits, F.col("cum_size"))), F.lit(0)).alias("sum")
-    ).select(F.col("source_key").alias("_source"), "last", (F.col("rest") - F.col("sum")).alias("gap")), "cuts")
-    after = drawn.join(last, drawn["source_key"] == last["_source"]).where(
-        ~fits & (F.abs(F.col("gap") - F.col("size")) < F.col("gap")))
-    filler = after.groupBy("source_key").agg(F.min(F.struct(
-        F.abs(F.col("gap") - F.col("size")).alias("off"), "_draw", "_row"))["_row"].alias("filler"))
-    cuts = stored(targets.join(last.select(F.col("_source").alias("source_key"), "last"), on="source_key", how="left")
-                  .join(filler, on="source_key", how="left").select(
-                      F.col("source_key").alias("_key"), "source_size", "target", "passes", "last", "filler"), "cuts")
-    more = F.coalesce((F.col("size") > 0) & (place <= F.col("last")), F.lit(False)) | F.coalesce(
-        F.col("_row") == F.col("filler"), F.lit(False))
+    gaps = targets.select(F.col("source_key").alias("_key"), F.col("rest").alias("gap"))
+    drawn = rows.where("size > 0").select("_key", "_draw", "_row", "size")
+    # Each round takes rows up to the first that does not fit, and leaves those behind it that still can.
+    left = stored(drawn.join(gaps, on="_key").where("size <= gap"), "left")
+    nowhere = F.lit(None).cast("struct<_draw: double, _row: bigint>")
+    spans = gaps.select("_key", nowhere.alias("last"), F.col("gap").alias("most"), F.col("gap").alias("rest"))
+    while not left.isEmpty():
+        summed = running_totals(left, ["_key"], [F.col("_draw"), F.col("_row")], ["size"]).where("cum_size <= gap")
+        span = stored(summed.groupBy("_key").agg(F.max(place).alias("last"), F.max("gap").alias("most"), (
+            F.max("gap") - F.max("cum_size")).alias("rest")), "span")
+        spans = spans.union(span)
+        left = stored(left.drop("gap").join(span.withColumnRenamed("rest", "gap"), on="_key").where(
+            (place > F.col("last")) & (F.col("size") <= F.col("gap"))).drop("last", "most"), "left")
+    spans = stored(spans.groupBy("_key").agg(F.collect_list(F.struct("last", "most", "rest")).alias("spans"),
+                                             F.min("rest").alias("gap")), "spans")
+
+    def taken(until: Column) -> Column:
+        """Whether the rounds took a row; later ones take smaller rows only, so any that went as far tells."""
+        return F.coalesce(F.exists("spans", lambda s: (place <= s["last"]) & (F.col("size") <= s["most"]) & (
+            s["rest"] >= until)), F.lit(False))
+
+    # One more row may fill the gap that some round left better than the rounds after it do.
+    ever = taken(F.lit(0.0))
+    fills = F.array_min(F.transform(
+        F.filter("spans", lambda s: ~ever | F.coalesce(place > s["last"], F.lit(True))),
+        lambda s: F.struct(F.abs(s["rest"] - F.col("size")).alias("off"), s["rest"].alias("until"))))
+    filler = drawn.join(spans, on="_key").withColumn("fills", fills).where(F.col("fills.off") < F.col("gap")).groupBy(
+        "_key").agg(F.min(F.struct("fills", "_draw", "_row")).alias("filler"))
+    cuts = stored(targets.withColumnRenamed("source_key", "_key").join(spans, on="_key").join(
+        filler, on="_key", how="left").select("_key", "source_size", "target", "passes", "spans", F.coalesce(
+            "filler.fills.until", F.lit(0.0)).alias("until"), F.col("filler._row").alias("filler")), "cuts")
+    more = (F.col("size") > 0) & taken(F.col("until")) | F.coalesce(F.col("_row") == F.col("filler"), F.lit(False))
     mixed = rows.join(cuts, on="_key").withColumn("repeats", (F.col("passes") + more.cast("int")).cast("int"))
-    return mixed.drop("_key", "_draw", "_row", "passes", "last", "filler")
+    return mixed.drop("_key", "_draw", "_row", "passes", "spans", "until", "filler")
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:

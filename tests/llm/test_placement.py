@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from bedside.llm.mixing import document_mix, mixed_documents
+from bedside.llm.mixing import document_mix, mix_sources, mixed_documents
 from bedside.llm.sharding import document_shards, rendezvous_shard
 
 
@@ -71,6 +71,16 @@ def test_mix_meets_its_targets(spark, save):
     assert sorted(rows) == sorted(document_mix(spark, base).collect())
 
 
+def test_mix_goes_on_after_a_giant_document(spark):
+    sizes = [(i, f"s{i // 50:02}", 700 if i % 50 == 0 else 10 + i % 23) for i in range(1000)]
+    docs = spark.createDataFrame(sizes, "doc_id long, source string, words long")
+    rows = mix_sources(docs, F.col("words"), F.lit(1.0)).collect()
+    taken, target = Counter(), {r.source: r.target for r in rows}
+    for r in rows:
+        taken[r.source] += r.size * r.repeats
+    assert len(target) == 20 and all(abs(taken[s] - t) < 33 for s, t in target.items())
+
+
 def test_mixing_odd_documents(odd_documents, no_documents):
     mixed = mixed_documents(odd_documents)
     assert mixed.columns == odd_documents.columns and mixed.count() > 0
