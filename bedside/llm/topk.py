@@ -58,7 +58,7 @@ def build_blocks(vectors: DataFrame, width: int, block: int = 512) -> DataFrame:
         cut, "ids array<long>, codes array<double>, highest array<double>, lowest array<double>")
 
 
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def best_scores(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` highest scores of each row, ties to the smaller id."""
     order = np.lexsort([ids, -scores], axis=1)[:, :k]
     return np.take_along_axis(scores, order, axis=1), np.take_along_axis(ids, order, axis=1)
@@ -95,7 +95,7 @@ def search_blocks(blocks: pd.DataFrame, ids: np.ndarray, queries: np.ndarray, le
                 values, members = np.take_along_axis(values, pick, axis=1), members[pick]
             else:
                 members = np.broadcast_to(members, values.shape)
-            scores[rows], found[rows] = _best(np.hstack([scores[rows], values]), np.hstack([found[rows], members]), k)
+            scores[rows], found[rows] = best_scores(np.hstack([scores[rows], values]), np.hstack([found[rows], members]), k)
     return scores, found
 
 
