@@ -144,7 +144,7 @@ def shard_tree(paths: list[bytes], ids: list[int]) -> pd.DataFrame:
 
 def _merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Complete the nodes that several shards had, from the deepest up; they come summed by key."""
-    nodes = pd.concat(batches, ignore_index=True).sort_values("depth", ascending=False).to_dict("records")
+    nodes = sorted((n for batch in batches for n in batch.to_dict("records")), key=lambda n: -n["depth"])
     by_key = {node["key"]: node for node in nodes}
     for node in nodes:
         up = by_key.get(node["above"])
