@@ -166,7 +166,7 @@ def _search(text: str, phrases: Phrases, shard: int) -> Column:
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, into: str = "hits", window: int = 13, shard: int = 1000,
-                   most_bytes: int = 64_000_000) -> DataFrame:
+                   most_bytes: int = 4_000_000) -> DataFrame:
     """Add the struct ``into`` to every row of ``docs``: words, hit words, merged spans and found items.
 
     Fields: ``n_words``, ``n_hit``, ``spans`` (start and end word, from 0, end

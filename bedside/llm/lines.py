@@ -28,7 +28,7 @@ WINDOW = 1024
 def text_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, line_no`` (from 0), ``line`` and its two hashes ``h, g`` for every line that is not blank."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.trim("line") != "").withColumns(
+    return lines.where(F.col("line").rlike(r"\S")).withColumns(
         {"h": F.xxhash64("line"), "g": F.xxhash64(F.lit(1), "line")})
 
 
@@ -85,9 +85,12 @@ def near_lines(lines: DataFrame) -> DataFrame:
     return pairs.where(F.levenshtein("line", "near_line", 1) == 1).select("h", "g", "near")
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, edited_from: int = 20) -> DataFrame:
     """The lines of ``docs`` (doc_id, text) that repeat an earlier line, exactly or within one edit.
 
+    An edit counts only between lines of at least ``edited_from`` characters: in
+    short ones, as in "total 10" and "total 11", one character can be all that matters.
+
     ``doc_id, line_no, edits, kept_doc_id, kept_line_no``: the earliest equal
     line (0 edits) or, for the first of its kind, the earliest line within one
     edit (1), which may itself repeat a still earlier one. Rows that repeat with
@@ -97,15 +100,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     lines = text_lines(docs)
-    firsts = lines.groupBy("h", "g").agg(F.min(F.struct("doc_id", "line_no", "line")).alias("first"))
+    firsts = lines.groupBy("h", "g").agg(F.min(F.struct("doc_id", "line_no", "line")).alias("first"), F.count("*").alias("n"))
     # Bucketed by the hashes, the texts stay where they are in the joins below.
     table = f"bedside_lines_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    firsts.select("h", "g", F.struct("first.doc_id", "first.line_no").alias("first"), "first.line").write.bucketBy(
+    firsts.select("h", "g", F.struct("first.doc_id", "first.line_no").alias("first"), "first.line", "n").write.bucketBy(
         buckets, "h", "g").saveAsTable(table)
     distinct = spark.table(table)
-    near = stored(near_lines(distinct), "near")
-    verdicts = distinct.select("h", "g", "first").join(near, on=["h", "g"], how="left")
+    near = stored(near_lines(distinct.where(F.char_length("line") >= edited_from).drop("n")), "near")
+    # Only lines with something to report go on, as a table whose very common lines Spark can split.
+    verdicts = stored(distinct.select("h", "g", "first", "n").join(near, on=["h", "g"], how="left").where(
+        (F.col("n") > 1) | F.col("near").isNotNull()).drop("n"), "verdicts")
+    spark.sql(f"DROP TABLE {table}")
     places = lines.select("doc_id", "line_no", "h", "g").join(verdicts, on=["h", "g"])
     place = F.struct("doc_id", "line_no")
     again = F.col("first") < place
@@ -122,9 +128,10 @@ def document_line_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeated lines taken out of their texts; document ids must be distinct."""
-    gone = repeated_lines(docs.select("doc_id", "text")).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_set("line_no").alias("_gone"))
-    joined = docs.join(gone, docs["doc_id"].eqNullSafe(gone["_id"]), "left")
-    lines = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("_gone", at))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    return joined.withColumn("text", text).select(*docs.columns)
+    gone = repeated_lines(docs.select("doc_id", "text")).groupBy(F.col("doc_id").alias("id")).agg(
+        F.collect_set("line_no").alias("gone"))
+    whole = docs.select(F.struct(*docs.columns).alias("document"))
+    joined = whole.join(gone, F.col("document.doc_id").eqNullSafe(F.col("id")), "left")
+    lines = F.filter(F.split("document.text", "\n"), lambda line, at: ~F.array_contains("gone", at))
+    text = F.when(F.col("gone").isNull(), F.col("document.text")).otherwise(F.array_join(lines, "\n"))
+    return joined.select(*[text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])

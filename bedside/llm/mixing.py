@@ -65,11 +65,12 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: Sequenc
     every row that fits. A row of size 0 is taken with the
     whole passes only. Columns of the same names are replaced.
     """
-    rows = docs.withColumns({
-        "size": size.cast("bigint"), "_row": F.monotonically_increasing_id(),
-        "_key": F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")),
-        "_draw": -F.log(uniform(F.col("doc_id"), F.lit(seed))) / quality})
-    rows = stored(rows.drop("source_size", "target", "repeats"), "sized")
+    added = ["size", "source_size", "target", "repeats"]
+    rows = stored(docs.select(
+        F.struct(*[c for c in docs.columns if c not in added]).alias("document"), "source",
+        size.cast("bigint").alias("size"), F.monotonically_increasing_id().alias("_row"),
+        F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("_key"),
+        (-F.log(uniform(F.col("doc_id"), F.lit(seed))) / quality).alias("_draw")), "sized")
     sizes = rows.groupBy(F.col("_key").alias("source_key"), "source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, most_repeats)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(F.lit(1))
@@ -109,7 +110,7 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: Sequenc
             "filler.fills.until", F.lit(0.0)).alias("until"), F.col("filler._row").alias("filler")), "cuts")
     more = (F.col("size") > 0) & taken(F.col("until")) | F.coalesce(F.col("_row") == F.col("filler"), F.lit(False))
     mixed = rows.join(cuts, on="_key").withColumn("repeats", (F.col("passes") + more.cast("int")).cast("int"))
-    return mixed.drop("_key", "_draw", "_row", "passes", "spans", "until", "filler")
+    return mixed.select("document.*", *added)
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -214,14 +214,14 @@ def keep_one_per_group(docs: DataFrame, distance: int = 2) -> DataFrame:
     """One row of ``docs`` for each near-duplicate group: that of the smallest document id.
 
     Rows without an id give way to rows with one. Among rows with equal id and
-    fingerprint any one stays; columns are unchanged.
+    fingerprint any one stays; columns are unchanged. Texts without words are
+    near-duplicates of each other.
     """
-    hashed = stored(docs.select("doc_id", simhash("text").alias("print")), "hashed")
-    members = hashed.join(near_duplicate_groups(hashed, distance), on="print")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "print")).alias("first")
-    chosen = members.groupBy("component").agg(first).select(
-        F.col("first.doc_id").alias("_id"), F.col("first.print").alias("_print"))
-    marked = docs.withColumn("_print", simhash("text")).dropDuplicates(["doc_id", "_print"])
-    kept = marked.join(chosen, marked["doc_id"].eqNullSafe(chosen["_id"]) & (marked["_print"] == chosen["_print"]),
-                       "left_semi")
-    return kept.select(*docs.columns)
+    hashed = stored(docs.select(F.struct(*docs.columns).alias("document"), "doc_id", simhash("text").alias("print"),
+                                F.monotonically_increasing_id().alias("row")), "hashed")
+    keys = hashed.select("doc_id", "print", "row")
+    members = keys.join(near_duplicate_groups(keys, distance), on="print")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "print", "row")).alias("first")
+    kept = members.groupBy("component").agg(first).select("first.row")
+    gone = stored(keys.join(kept, on="row", how="left_anti").select("row"), "gone")
+    return hashed.join(gone, on="row", how="left_anti").select("document.*")

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bedside.llm.corpus import corpus_table, stored
+from bedside.session import work_path
+from bedside.sources.sinks import write_table
 
 LOWEST = -(1 << 62)
 
@@ -102,23 +104,27 @@ def search_blocks(blocks: pd.DataFrame, ids: np.ndarray, queries: np.ndarray, le
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, batch: int = 4096) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` largest inner products of each query with ``vectors``.
 
-    Both tables hold (vec_id, codes) with whole numbers; rows with a NULL id or
-    vector take no part, and repeated rows count once. Vectors with the query's
-    id are its own and not matched; ties go to the smaller id. The queries go
-    to the tasks ``batch`` at a time, each time over all blocks.
+    Both tables hold (vec_id, codes) with whole numbers; queries need not be
+    among the vectors. Rows with a NULL id or vector take no part, and repeated
+    rows count once. Vectors with the query's id are its own and not matched;
+    ties go to the smaller id. The queries go to the tasks about ``batch`` at a
+    time, each time over all blocks, and their matches are written before the
+    next ones follow.
     """
     vectors = stored(vectors.where("vec_id is not null and codes is not null").distinct(), "vectors")
-    width = vectors.agg(F.coalesce(F.max(F.size("codes")), F.lit(0))).first()[0]
-    blocks = stored(build_blocks(vectors, width), "blocks")
     asked = queries.where("vec_id is not null and codes is not null").distinct()
-    count = asked.count()
-    batches = max(1, -(-count // batch))
+    batches = max(1, -(-asked.count() // batch))
     asked = stored(asked.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(batches))), "queries")
-    found = None
+    sizes = vectors.select("codes").union(asked.select("codes"))
+    width = sizes.agg(F.coalesce(F.max(F.size("codes")), F.lit(0))).first()[0]
+    blocks = stored(build_blocks(vectors, width), "blocks")
+    known = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(1024).toPandas()
+    known_ids, known = known["vec_id"].to_numpy(dtype=np.int64), _matrix(known["codes"], width)
+    written = work_path(vectors.sparkSession, "matches")
     for part in range(batches):
         rows = asked.where(F.col("part") == part).select("vec_id", "codes").toPandas()
         ids, matrix = rows["vec_id"].to_numpy(dtype=np.int64), _matrix(rows["codes"], width)
-        least = _floor(matrix, ids, k)
+        least = reached(matrix, ids, known, known_ids, k)
 
         def search(frames: Iterator[pd.DataFrame], ids: np.ndarray = ids, matrix: np.ndarray = matrix,
                    least: np.ndarray = least) -> Iterator[pd.DataFrame]:
@@ -129,22 +135,19 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, batch: int =
                                     "score": scores[kept]})
 
         hits = blocks.mapInPandas(search, "query_id long, vec_id long, score long")
-        found = hits if found is None else found.union(hits)
+        write_table(hits, f"{written}/part={part}")
+    found = vectors.sparkSession.read.parquet(written)
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-def _floor(matrix: np.ndarray, ids: np.ndarray, k: int, step: int = 512) -> np.ndarray:
-    """The ``k``-th best score of each query among the other queries, which are candidates too."""
-    least = np.full(len(ids), LOWEST, dtype=np.int64)
-    if len(np.unique(ids)) < len(ids) or len(ids) <= k:
-        return least
-    for at in range(0, len(ids), step):
-        values = (matrix[at:at + step] @ matrix.T).astype(np.int64)
-        values[np.arange(len(values)), np.arange(at, at + len(values))] = LOWEST
-        least[at:at + step] = np.partition(values, -k, axis=1)[:, -k]
-    return least
+def reached(queries: np.ndarray, ids: np.ndarray, known: np.ndarray, known_ids: np.ndarray, k: int) -> np.ndarray:
+    """The ``k``-th best score of each query among some vectors, a floor for its best among all of them."""
+    if len(known_ids) <= k or len(np.unique(known_ids)) < len(known_ids):
+        return np.full(len(ids), LOWEST, dtype=np.int64)
+    values = np.where(ids[:, None] == known_ids, LOWEST, (queries @ known.T).astype(np.int64))
+    return np.partition(values, -k, axis=1)[:, -k]
 
 
 def embedding_neighbours(spark: SparkSession, base_dir: str, every: int = 50) -> DataFrame:

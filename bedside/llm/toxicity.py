@@ -20,7 +20,7 @@ from math import log2
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bedside.llm.corpus import corpus_table, fold, one_label_per_document
@@ -115,18 +115,41 @@ def decode(written: str, model: np.ndarray) -> str:
     return "".join(reversed(symbols)).strip()
 
 
-_DISGUISED = re.compile(
-    r"(?<![^\W\d_])(?:[a-z0-9@$!|+]+[0-9@$!|+][a-z0-9@$!|+]*[a-z]|[0-9@$!|+][a-z0-9@$!|+]*[a-z]"
-    r"|[a-z0-9@$!|+]*([a-z])\1\1[a-z0-9@$!|+]*|(?:[a-z0-9@$!|+][ .*_-]){3,}[a-z0-9@$!|+])(?![^\W_])")
+_MARK = "a-z0-9@$!|+"
+#: Single characters with separators between them, or everything that is written without one.
+_STRETCH = re.compile(rf"(?<![^\W\d_])(?:((?:[{_MARK}][ .*_-](?=[{_MARK}](?![^\W_]))){{3,}}+[{_MARK}])|[{_MARK}]++)")
+#: The part of a stretch that ends with a letter, and what shows that it is disguised.
+_WORD, _ODD = re.compile(r".*[a-z](?![a-z0-9])"), re.compile(r"[0-9@$!|+]")
+_TRIPLED = re.compile(r"([a-z])\1\1")
 
 
 #: What is written without a separator, from its first letter on.
 _PIECE = re.compile("[^" + re.escape("".join(chr(c) for c in range(128) if _MERGED[c] == ord(" "))) + "]*")
 
 
+def _plain(text: str | None) -> str:
+    """The text in lower case with a blank for each character of white space."""
+    return re.sub(r"\s", " ", (text or "").lower())
+
+
 def restore(text: str | None, model: np.ndarray) -> str:
-    """The text in lower case with every stretch that looks disguised decoded; long runs of digits stay."""
-    return _DISGUISED.sub(lambda m: decode(m[0], model), (text or "").lower())
+    """The text in lower case with every stretch that looks disguised decoded; long runs of digits stay.
+
+    The work grows with the length of the text, whatever it holds.
+    """
+
+    def meant(stretch: re.Match) -> str:
+        written = stretch[0]
+        if not stretch[1] and stretch.string[stretch.end():stretch.end() + 1].isalnum():
+            return written
+        if stretch[1] or _TRIPLED.search(written):
+            return decode(written, model)
+        word = _WORD.match(written)
+        if word and _ODD.search(word[0]):
+            return decode(word[0], model) + written[word.end():]
+        return written
+
+    return _STRETCH.sub(meant, _plain(text))
 
 
 def _squeeze(letters: str) -> str:
@@ -181,7 +204,7 @@ class ToxicWords:
 
     def found(self, text: str | None, pattern: re.Pattern) -> list[tuple[str, int]]:
         """Words of one whole text, restored from disguise, that begin in a toxic way, and the blanks before each."""
-        plain = (text or "").lower()
+        plain = _plain(text)
         letters, first, start = outline(plain)
         beginnings = tuple({b for b, _ in self.rules})
         words, end, blanks, counted = [], 0, 0, 0
@@ -205,9 +228,10 @@ class ToxicWords:
     def probability(self, text: str | None, pattern: re.Pattern | None) -> float:
         """Chance that at least one rule that the text meets is right about it."""
         words = self.found(text, pattern) if pattern else []
+        size = _plain(text).count(" ") if words else 0
         clean = 1.0
         for (beginning, times), share in self.rules.items() if words else ():
-            if times <= density([at for w, at in words if w.startswith(beginning)], text.count(" ")):
+            if times <= density([at for w, at in words if w.startswith(beginning)], size):
                 clean *= 1.0 - share
         return 1.0 - clean
 
@@ -290,11 +314,13 @@ def choose_rules(toxic: list[str], clean: list[str], scale: float) -> dict[tuple
     return chosen
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 1500) -> ToxicWords:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 1500, most_bytes: int = 32_000_000) -> ToxicWords:
     """Fit on ``docs`` (doc_id, text): the character model on all rows, the rules on labelled ones.
 
     The rules come from about ``sample`` toxic and twice as many clean
-    documents of ``labels`` (doc_id, label), picked by a hash of their ids.
+    documents of ``labels`` (doc_id, label), picked by a hash of their ids. Of
+    each kind, those that together hold more than ``most_bytes`` of text are
+    left out, so the driver holds no more.
     """
     model = character_model(docs)
     sizes = {r.label: r.n for r in labels.groupBy("label").agg(F.count("*").alias("n")).collect()}
@@ -306,7 +332,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 1500) -> Toxi
     def restored_words(texts: pd.Series) -> pd.Series:
         return pd.Series([" ".join(re.findall(r"[^\W\d_]+", restore(t, model))) for t in texts])
 
-    rows = docs.join(F.broadcast(picked), on="doc_id").select("label", restored_words("text").alias("words")).collect()
+    sampled = docs.join(F.broadcast(picked), on="doc_id").select("doc_id", "label", restored_words("text").alias("words"))
+    up_to = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    held = F.sum(F.octet_length("words")).over(up_to)
+    rows = sampled.withColumn("held", held).where(F.col("held") <= most_bytes).select("label", "words").collect()
     texts = {label: [r.words for r in rows if r.label == label] for label in (0, 1)}
     return ToxicWords(choose_rules(texts[1], texts[0], rates[1] / rates[0]), model)
 

@@ -6,7 +6,8 @@ import pytest
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 #: Columns that the operators use for results of their own, to test that clashes do no harm.
-CLASHING = "size long, shard int, score double, target double, repeats int, hits string, component string, label string"
+CLASHING = "size long, shard int, score double, target double, repeats int, hits string, component string, label string, " \
+           "_id int, _print int, passes int, spans int, until int, filler int, document string, row int, print string"
 ODD_TEXTS = [None, "", " \n\t ", "###", "a", "Ünïcödé ñandú 日本語", "same text here", "same text here", "x " * 30000]
 
 
@@ -16,7 +17,7 @@ def odd_documents(spark):
     rows = [(i, t, None if i % 2 else "en", f"s{i % 3}" if i % 4 else None, len(t or "")) for i, t in
             enumerate(ODD_TEXTS)]
     rows += [rows[6], rows[6], (None, "no id at all", None, None, None), (None, None, None, None, None)]
-    extra = (1, 2, 0.5, 1.5, 3, "h", "c", "l")
+    extra = (1, 2, 0.5, 1.5, 3, "h", "c", "l", 1, 2, 3, 4, 5, 6, "d", 7, "p")
     return spark.createDataFrame([(*r, *extra) for r in rows], f"{DOCUMENT}, {CLASHING}")
 
 

@@ -1,13 +1,16 @@
 """Quality, language and toxicity: accuracy on unseen made-up texts, disguised words, and odd rows."""
 
+import itertools
+import math
 import random
+import time
 
 import numpy as np
 import pytest
 
 from bedside.llm.language import document_languages, fit_languages
 from bedside.llm.quality import STATISTICS, document_quality, keep_good_documents, text_statistics
-from bedside.llm.toxicity import ToxicWords, character_model, decode, document_toxicity, restore
+from bedside.llm.toxicity import SYMBOLS, ToxicWords, _meanings, character_model, decode, document_toxicity, restore
 
 EN, DE = "the an on er ing th ed and", "sch ein ung ü der ß keit ich"
 LABELS = "doc_id long, quality int, toxic int"
@@ -106,6 +109,41 @@ def test_long_stretches_are_restored(labelled):
     assert restore(" ".join("zorgface" * 10), model).count("zorgface") == 10
 
 
+def test_long_unbroken_strings_take_little_time(labelled):
+    model, rng = character_model(labelled[0]), random.Random(3)
+    digits, codes = ["".join(rng.choices(letters, k=100_000)) for letters in ("0123456789", "0123456789abcdef")]
+    began = time.process_time()
+    assert restore(digits, model) == digits and restore(digits + "é", model) == digits + "é"
+    assert len(restore(codes + "a", model)) > 50_000
+    assert time.process_time() - began < 5
+
+
+def test_any_white_space_separates_words(labelled):
+    # Made-up insults, too few for the length of the text unless a passage is full of them.
+    words = ToxicWords({("zorgface", 3): 0.9}, character_model(labelled[0]))
+    for text in ("ing " * 6000 + "zorgface " * 2, "zorgface " * 4):
+        scores = {words.probability(text.replace(" ", blank), words.pattern()) for blank in " \n\t"}
+        assert len(scores) == 1
+
+
+def _likeliest(written, model):
+    """The best reading among all that the look-alikes, repeats and separators allow, by trying each."""
+    best = (-math.inf, "")
+    for choice in itertools.product(*[_meanings(written, at) for at in range(len(written))]):
+        text, state, score = "".join(s for s, _ in choice), (0, 0, 0), sum(c for _, c in choice)
+        for symbol in text + " ":
+            code = SYMBOLS.index(symbol)
+            score, state = score + float(model[(*state, code)]), (*state[1:], code)
+        best = max(best, (score, text))
+    return best[1].strip()
+
+
+@pytest.mark.parametrize("written", ["z0rg", "1ng", "z o r g", "t#e", "s-c-h", "3in", "a11ee", "k.e!t"])
+def test_decoding_equals_an_exhaustive_search(labelled, written):
+    model = character_model(labelled[0])
+    assert decode(written, model) == _likeliest(written, model)
+
+
 def test_toxic_passage_of_a_long_text_counts(labelled):
     insults = [f"{a}{b}" for a in ("zorg", "blurg") for b in ("face", "head", "nose", "toe", "ear")]
     words = ToxicWords({(w, k): 0.9 for w in insults for k in (1, 4)}, character_model(labelled[0]))

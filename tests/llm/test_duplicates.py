@@ -20,21 +20,23 @@ def _within_one(a, b):
     return a[at + (len(a) == len(b)):] == b[at + 1:]
 
 
-def _repeats(docs):
-    lines = [(d, i, x) for d, t in docs for i, x in enumerate((t or "").split("\n")) if x.strip(" ")]
+def _repeats(docs, edited_from):
+    lines = [(d, i, x) for d, t in docs for i, x in enumerate((t or "").split("\n")) if x.strip()]
     first, found = {}, {}
     for d, i, line in sorted(lines, key=lambda r: (r[0] is not None, r[0] or 0, r[1])):
         if line in first:
             found[d, i] = (0, *first[line])
             continue
-        near = next((place for other, place in first.items() if _within_one(other, line)), None)
+        near = next((place for other, place in first.items() if min(len(other), len(line)) >= edited_from
+                     and _within_one(other, line)), None)
         first[line] = (d, i)
         if near:
             found[d, i] = (1, *near)
     return found
 
 
-def test_line_repeats_match_brute_force(spark):
+@pytest.mark.parametrize("edited_from", [1, 5])
+def test_line_repeats_match_brute_force(spark, edited_from):
     rng = random.Random(2)
     base = ["".join(rng.choices("abñ ", k=rng.choice([1, 2, 3, 5, 8, 40, 2100]))) for _ in range(40)]
     docs = []
@@ -47,18 +49,20 @@ def test_line_repeats_match_brute_force(spark):
                 line[at:at + rng.randint(0, 1)] = rng.choice(["", "a", "ñ"])
             lines.append("".join(line))
         docs.append((d, "\n".join(lines)))
-    docs += [(1000, None), (1001, ""), (None, "ab\nab\n\n \n")]
-    rows = repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
-    expected = _repeats(docs)
+    docs += [(1000, None), (1001, ""), (None, "ab\nab\n\n \n"), (1002, "\t\r\n\t\r\n")]
+    tables = spark.catalog.listTables()
+    rows = repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), edited_from).collect()
+    assert spark.catalog.listTables() == tables
+    expected = _repeats(docs, edited_from)
     assert {(r.doc_id, r.line_no): (r.edits, r.kept_doc_id, r.kept_line_no) for r in rows} == expected
     assert {e[0] for e in expected.values()} == {0, 1}
 
 
 def test_texts_lose_their_repeated_lines(spark):
-    docs = spark.createDataFrame([(1, "one line\nother"), (2, "one lime\nown words"), (3, None), (4, "other")],
-                                 "doc_id long, text string")
-    got = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
-    assert got == {1: "one line\nother", 2: "own words", 3: None, 4: ""}
+    texts = ["one line of some length\nother\ntotal 10", "one lime of some length\nown words\ntotal 11", None, "other"]
+    docs = spark.createDataFrame([(i, t, -i, "g") for i, t in enumerate(texts)], "doc_id long, text string, id long, gone string")
+    got = {r.doc_id: (r.text, r.id, r.gone) for r in without_repeated_lines(docs).collect()}
+    assert got == {0: (texts[0], 0, "g"), 1: ("own words\ntotal 11", -1, "g"), 2: (None, -2, "g"), 3: ("", -3, "g")}
 
 
 def _plain_fingerprint(text, words=3):

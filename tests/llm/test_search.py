@@ -57,7 +57,7 @@ def _hits(text, items, window=13):
     return len(words), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize("most_bytes", [64_000_000, 300])
+@pytest.mark.parametrize("most_bytes", [4_000_000, 300])
 def test_benchmark_hits_match_plain_search(spark, most_bytes):
     rng = random.Random(6)
     vocabulary = ["one", "two", "É", "é", "x9", "zz"]
@@ -99,6 +99,16 @@ def test_search_matches_all_products(spark):
         assert [found[k + 1] for k in range(5)] == [(i, scores[i]) for i in best]
 
 
+def test_queries_need_not_be_among_the_vectors(spark):
+    rng = np.random.default_rng(2)
+    codes, asked = rng.integers(-9, 10, (700, 4)), rng.integers(-9, 10, (25, 4)) * 5
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(codes)], "vec_id long, codes array<long>")
+    queries = spark.createDataFrame([(5000 + i, v.tolist()) for i, v in enumerate(asked)], vectors.schema)
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in top_matches(vectors, queries, k=3, batch=10).collect()}
+    best = {i: np.lexsort([np.arange(700), -codes @ q])[:3] for i, q in enumerate(asked)}
+    assert got == {(5000 + i, k + 1): (v, codes[v] @ asked[i]) for i, top in best.items() for k, v in enumerate(top)}
+
+
 def test_odd_embeddings(spark, save):
     rows = [(0, [0.5, -0.5]), (1, [1.0, 0.0]), (2, None), (3, [None, 1.0]), (4, [float("nan"), 1.0]),
             (5, [float("inf"), 1.0]), (50, [0.1, 0.1]), (None, [1.0, 1.0])]
