@@ -116,11 +116,28 @@ def walk(cluster: tuple, block: tuple, k: int, same: bool) -> tuple[np.ndarray,
     return scores, found
 
 
-def best_in_bands(packs: DataFrame, blocks: DataFrame, k: int, same: bool) -> DataFrame:
+def _cluster(row: pd.Series) -> tuple:
+    ids, lows, highs = [np.asarray(row[c]) for c in ("ids", "lows", "highs")]
+    return (ids, row["labels"], np.frombuffer(row["codes"]).reshape(len(ids), -1), lows.reshape(len(ids), -1),
+            highs.reshape(len(ids), -1))
+
+
+def best_in_bands(packs: DataFrame, blocks: DataFrame, known: tuple, k: int, same: bool) -> DataFrame:
     """``vec_id, band, rank, other_id, score``: the ``k`` best candidates of each member of ``packs`` in each band.
 
-    Every cluster meets every block, in tasks that take a share of the blocks each.
+    Every cluster meets every block, in tasks that take a share of the blocks
+    each. What a member reaches ``k`` times with some ``known`` candidates (ids,
+    labels, codes) is the least that counts in all blocks.
     """
+
+    def raise_lows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, row in batch.iterrows():
+                cluster = _cluster(row)
+                lows = np.maximum(cluster[3], walk(cluster, known, k, same)[0][:, :, -1])
+                yield row.to_frame().T.assign(lows=[lows.ravel()])
+
+    packs = stored(packs.mapInPandas(raise_lows, PACK), "packs")
     slots = int(packs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     asked = packs.select("*", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
     offered = blocks.select(F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(slots)).cast("int").alias("slot"), *[
@@ -128,14 +145,11 @@ def best_in_bands(packs: DataFrame, blocks: DataFrame, k: int, same: bool) -> Da
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for r in batch.itertuples():
-                n, m = len(r.ids), len(r.other_ids)
-                bands = [np.asarray(x).reshape(n, -1) for x in (r.lows, r.highs)]
-                cluster = (r.ids, r.labels, np.frombuffer(r.codes).reshape(n, -1), *bands)
-                block = (r.other_ids, r.other_labels, np.frombuffer(r.other_codes).reshape(m, -1))
-                scores, found = walk(cluster, block, k, same)
+            for _, row in batch.iterrows():
+                others = np.frombuffer(row["other_codes"]).reshape(len(row["other_ids"]), -1)
+                scores, found = walk(_cluster(row), (row["other_ids"], row["other_labels"], others), k, same)
                 who, band, at = np.nonzero(scores != LOWEST)
-                yield pd.DataFrame({"vec_id": r.ids[who], "band": band, "other_id": found[who, band, at],
+                yield pd.DataFrame({"vec_id": row["ids"][who], "band": band, "other_id": found[who, band, at],
                                     "score": scores[who, band, at]})
 
     met = offered.join(asked, on="slot").mapInPandas(search, "vec_id long, band int, other_id long, score long")
@@ -165,6 +179,8 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
     width = rows.union(asked).agg(F.max(F.size("codes"))).first()[0] or 1
     rows, asked = [df.withColumn("codes", equal_length("codes", width)) for df in (rows, asked)]
     blocks = _packs(rows, "label", False, 4096)
+    some = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(2048).toPandas().sort_values("vec_id", kind="stable")
+    known = (some["vec_id"].to_numpy(), some["label"].to_numpy(), np.array([*some["codes"]], dtype=float).reshape(-1, width))
     centres = cluster_centres(asked, clusters, sample, width)
 
     @F.pandas_udf("int")
@@ -172,7 +188,7 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
         return pd.Series((np.stack(codes) @ centres.T).argmax(axis=1)) if len(codes) else pd.Series(dtype="int32")
 
     asked = stored(asked.withColumn("cluster", nearest("codes")), "anchors")
-    best = stored(best_in_bands(_packs(asked, "cluster", True, 1024), blocks, positives, True), "positives")
+    best = stored(best_in_bands(_packs(asked, "cluster", True, 1024), blocks, known, positives, True), "positives")
     # Every anchor gets as many bands; those of a missing or negative positive are empty.
     found = F.transform(F.sequence(F.lit(1), F.lit(positives)), lambda i: F.try_element_at("scores", i))
     lows = F.transform(found, lambda s: F.when(s >= 0, F.call_function("div", s * low + 99, F.lit(100))).otherwise(HIGHEST))
@@ -180,7 +196,7 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
     scores = best.groupBy("vec_id").agg(F.transform(F.sort_array(F.collect_list(F.struct("rank", "score"))),
                                                     lambda p: p["score"]).alias("scores"))
     again = asked.drop("lows", "highs").join(scores, on="vec_id").withColumns({"lows": lows, "highs": highs})
-    found = best_in_bands(_packs(again.drop("scores"), "cluster", True, 1024), blocks, negatives, False)
+    found = best_in_bands(_packs(again.drop("scores"), "cluster", True, 1024), blocks, known, negatives, False)
     named = best.select("vec_id", (F.col("rank") - 1).alias("band"), F.col("other_id").alias("positive_id"),
                         F.col("score").alias("positive_score"))
     return found.join(named, on=["vec_id", "band"]).select(
