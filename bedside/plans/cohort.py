@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bedside.functions.columns import seconds_between, year_diff
 from bedside.operators.cohort import decode
+from bedside.operators.ordering import running_totals
 from bedside.presets import DISCHARGE_SUMMARY, HEART_RATE_ITEM
 from bedside.sources.tables import read_table
 
@@ -212,3 +213,46 @@ SELECT a.hadm_id, a.subject_id, p.gender, a.ethnicity, CAST(year(p.dod) - year(p
        (SELECT max(valuenum) FROM chartevents e WHERE e.hadm_id = a.hadm_id AND e.itemid = {HEART_RATE_ITEM}) AS max_hr
 FROM admissions a JOIN patients p ON a.subject_id = p.subject_id
 """
+
+
+#: Dated events: name, table, its key, time, and what is kept as code and value.
+_TIMELINE = [
+    ("dob", "patients", "subject_id", "dob", "NULL", "NULL"),
+    ("dod", "patients", "subject_id", "dod", "NULL", "NULL"),
+    ("admittime", "admissions", "hadm_id", "admittime", "admission_type", "NULL"),
+    ("dischtime", "admissions", "hadm_id", "dischtime", "NULL", "NULL"),
+    ("deathtime", "admissions", "hadm_id", "deathtime", "NULL", "NULL"),
+    ("intime", "icustays", "icustay_id", "intime", "first_careunit", "NULL"),
+    ("outtime", "icustays", "icustay_id", "outtime", "NULL", "NULL"),
+    ("chart", "chartevents", "row_id", "charttime", "itemid", "valuenum"),
+    ("note", "noteevents", "row_id", "coalesce(charttime, chartdate)", "category", "NULL"),
+]
+
+
+def patient_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Everything dated about every patient in one order: by time, then kind of event, then source row.
+
+    ``position`` counts from 1 within a patient. It comes from running totals
+    over range partitions, so a patient may own any share of the events.
+    """
+    events = None
+    for event, table, key, time, code, value in _TIMELINE:
+        hadm = "NULL" if table == "patients" else "hadm_id"
+        rows = read_table(spark, base_dir, table).selectExpr(
+            "subject_id", f"{time} AS time", f"'{event}' AS event", f"CAST({key} AS BIGINT) AS source_id",
+            f"CAST({hadm} AS BIGINT) AS hadm_id", f"CAST({code} AS STRING) AS code", f"CAST({value} AS DOUBLE) AS valuenum")
+        events = rows if events is None else events.union(rows)
+    placed = running_totals(events.where("time IS NOT NULL"), ["subject_id"], [F.col(c) for c in (
+        "time", "event", "source_id")], [])
+    return placed.select("subject_id", "position", "time", "event", "source_id", "hadm_id", "code", "valuenum")
+
+
+_TIMELINE_ROWS = " UNION ALL ".join(
+    f"SELECT subject_id, {time} AS time, '{event}' AS event, {key} AS source_id, "
+    f"{'NULL' if table == 'patients' else 'hadm_id'} AS hadm_id, {code}::VARCHAR AS code, {value}::DOUBLE AS valuenum FROM {table}"
+    for event, table, key, time, code, value in _TIMELINE)
+PATIENT_TIMELINE_SQL = f"""
+SELECT subject_id, row_number() OVER (PARTITION BY subject_id ORDER BY time, event, source_id) AS position,
+       time, event, source_id, hadm_id, code, valuenum
+FROM ({_TIMELINE_ROWS}) WHERE time IS NOT NULL
+"""

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedside.operators.cohort import all_present
-from bedside.operators.features import fit_min_max
+from bedside.operators.features import fit_min_max, wide_item_stats
 from bedside.operators.linear import LinearModel, fit_logistic
 from bedside.operators.metrics import f_score, roc_auc, roc_curve
 from bedside.plans.vitals import vitals_features
-from bedside.presets import HYPERTENSION_FEATURE_SETS
+from bedside.presets import HYPERTENSION_CODES, HYPERTENSION_FEATURE_SETS, VITAL_ITEMS
 from bedside.session import work_path
 from bedside.sources.sinks import write_table
 from bedside.sources.tables import read_table
@@ -91,3 +91,37 @@ def hypertension_vitals_roc(spark: SparkSession, base_dir: str, output_dir: str
     _, scores = fit_all_sets(spark, base_dir, output_dir or work_path(spark, "hypertension_vitals"))
     return roc_curve(scores, "hypertension", "probability", ["feature_set"]).select(
         "feature_set", "threshold", "fpr", "tpr")
+
+
+def plausible_values(events: DataFrame, charts: DataFrame) -> DataFrame:
+    """``events`` with NULL for each value outside the range that ``charts`` has of its item; no row is lost."""
+    ranges = charts.where(F.col("itemid").isin(list(VITAL_ITEMS))).groupBy("itemid").agg(
+        F.min("valuenum").alias("_least"), F.max("valuenum").alias("_most"))
+    known = events.join(F.broadcast(ranges), on="itemid", how="left")
+    value = F.when(F.col("valuenum").between(F.col("_least"), F.col("_most")), F.col("valuenum"))
+    return known.withColumn("valuenum", value).drop("_least", "_most")
+
+
+def uncoded_hypertension_review(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Likely hypertension that no diagnosis code names, for every charted admission with all vital features.
+
+    ``hadm_id, probability, coded, review``: the probability of the model of all
+    vital features, whether a hypertension code exists, and whether to look at
+    the admission again. Without training rows of both classes there are no rows.
+    """
+    out = output_dir or work_path(spark, "uncoded_hypertension")
+    charts = read_table(spark, base_dir, "hypertension_charts")
+    cohort = write_table(vitals_features(charts, read_table(spark, base_dir, "hypertension_patients")), f"{out}/cohort")
+    columns = HYPERTENSION_FEATURE_SETS["all"]
+    classes = cohort.where(all_present(columns) & (F.col("train") == 1) & F.col("hypertension").isin(0, 1))
+    if classes.select("hypertension").distinct().count() < 2:
+        return spark.createDataFrame([], "hadm_id long, probability double, coded int, review int")
+    model = fit_feature_set(cohort, "all").model
+    model.save(spark, f"{out}/model")
+    events = plausible_values(read_table(spark, base_dir, "chartevents").select("hadm_id", "itemid", "valuenum"), charts)
+    wide = wide_item_stats(events, "hadm_id", "itemid", "valuenum", VITAL_ITEMS, min_rows=2).where(all_present(columns))
+    codes = read_table(spark, base_dir, "diagnoses_icd").where(F.left("icd9_code", F.lit(3)).isin(HYPERTENSION_CODES))
+    coded = codes.select("hadm_id", F.lit(1).alias("coded")).distinct()
+    scored = model.score(wide, threshold=VITALS_THRESHOLD).join(coded, on="hadm_id", how="left").fillna(0, ["coded"])
+    review = ((F.col("prediction") == 1) & (F.col("coded") == 0)).cast("int")
+    return write_table(scored.select("hadm_id", "probability", "coded", review.alias("review")), f"{out}/review")

@@ -7,7 +7,7 @@ from one conditional aggregation per entity, so each is a single shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bedside.operators.cohort import all_present
@@ -228,3 +228,48 @@ def stay_vital_sequence_chunks(spark: SparkSession, base_dir: str, chunk_size: i
     out = chunked.groupBy("icustay_id", "itemid", "chunk").agg(F.sort_array(F.collect_list(entry)).alias("_e"))
     return out.select("icustay_id", "itemid", "chunk", F.transform("_e", lambda e: e["v"]).alias("seq"),
                       F.size("_e").cast("bigint").alias("n_values"))
+
+
+def icu_vital_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly means of the four vital signs over every ICU stay, with gaps filled from the hour before.
+
+    A stay has each hour that begins before it ends or, without an end, each up
+    to its last value. ``n_values`` counts the values charted in the hour. Values
+    are combined by hour before anything is ordered, so a window holds no more
+    rows than a stay has hours.
+    """
+    stays = read_table(spark, base_dir, "icustays").select("icustay_id", "intime", "outtime")
+    events = read_table(spark, base_dir, "chartevents").where(
+        F.col("itemid").isin(list(VITAL_ITEMS)) & F.col("valuenum").isNotNull())
+    hour = F.floor(F.timestamp_diff("MICROSECOND", F.col("intime"), F.col("charttime")) / 3_600_000_000).cast("int")
+    means = [F.avg(F.when(F.col("itemid") == code, F.col("valuenum"))).alias(name) for code, name in VITAL_ITEMS.items()]
+    charted = events.join(stays, on="icustay_id").where("charttime >= intime").groupBy(
+        "icustay_id", hour.alias("hour")).agg(*means, F.count("*").alias("n_values"))
+    charted = write_table(charted, work_path(spark, "charted_hours"))
+    last = charted.groupBy("icustay_id").agg((F.max("hour") + 1).alias("seen"))
+    length = F.ceil(F.timestamp_diff("MICROSECOND", F.col("intime"), F.col("outtime")) / 3_600_000_000).cast("int")
+    hours = stays.join(last, on="icustay_id", how="left").withColumn(
+        "hours", F.when(F.col("outtime").isNull(), F.col("seen")).otherwise(length)).where("hours > 0")
+    grid = hours.select("icustay_id", F.explode(F.sequence(F.lit(0), F.col("hours") - 1)).alias("hour"))
+    so_far = Window.partitionBy("icustay_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    return grid.join(charted, on=["icustay_id", "hour"], how="left").select(
+        "icustay_id", "hour", *[F.last(name, ignorenulls=True).over(so_far).alias(name) for name in VITAL_ITEMS.values()],
+        F.coalesce("n_values", F.lit(0)).cast("bigint").alias("n_values"))
+
+
+_HOUR_MEANS = ", ".join(f"avg(valuenum) FILTER (itemid = {code}) AS {name}" for code, name in VITAL_ITEMS.items())
+_FILLED = ", ".join(f"last_value({name} IGNORE NULLS) OVER so_far AS {name}" for name in VITAL_ITEMS.values())
+ICU_VITAL_HOURS_SQL = f"""
+WITH v AS (
+  SELECT s.icustay_id, ((epoch_us(charttime) - epoch_us(intime)) // 3600000000)::INT AS hour, {_HOUR_MEANS}, count(*) AS n
+  FROM chartevents c JOIN icustays s ON c.icustay_id = s.icustay_id
+  WHERE itemid IN ({_ITEM_LIST}) AND valuenum IS NOT NULL AND charttime >= intime GROUP BY ALL),
+h AS (
+  SELECT icustay_id, unnest(range(CASE WHEN outtime IS NULL
+    THEN (SELECT max(hour) + 1 FROM v WHERE v.icustay_id = s.icustay_id)
+    ELSE (epoch_us(outtime) - epoch_us(intime) + 3599999999) // 3600000000 END))::INT AS hour
+  FROM icustays s)
+SELECT h.icustay_id, h.hour, {_FILLED}, coalesce(n, 0) AS n_values
+FROM h LEFT JOIN v ON h.icustay_id = v.icustay_id AND h.hour = v.hour
+WINDOW so_far AS (PARTITION BY h.icustay_id ORDER BY h.hour ROWS UNBOUNDED PRECEDING)
+"""

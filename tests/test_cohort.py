@@ -19,6 +19,7 @@ CASES = [
     (cohort.icu_stay_admission_summaries, cohort.ICU_STAY_ADMISSION_SUMMARIES_SQL),
     (cohort.heart_rate_range, cohort.HEART_RATE_RANGE_SQL),
     (cohort.vital_range_by_patient_item, cohort.VITAL_RANGE_BY_PATIENT_ITEM_SQL),
+    (cohort.patient_timeline, cohort.PATIENT_TIMELINE_SQL),
 ]
 
 

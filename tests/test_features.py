@@ -12,6 +12,7 @@ from bedside.sources.tables import read_table
 from tests.conftest import assert_same_rows, duck_query, spark_rows
 
 CASES = [
+    (vitals.icu_vital_hours, vitals.ICU_VITAL_HOURS_SQL),
     (vitals.vitals_group_stats, vitals.VITALS_GROUP_STATS_SQL),
     (vitals.hypertension_vitals_features, vitals.HYPERTENSION_VITALS_FEATURES_SQL),
     (vitals.stay_vital_features, vitals.STAY_VITAL_FEATURES_SQL),
@@ -31,7 +32,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same_rows(spark_rows(job(spark, sf001)), duck_query(sf001, sql), rel=1e-9, abs_tol=1e-9)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:7], ids=[c[0].__name__ for c in CASES[:7]])
+@pytest.mark.parametrize("job,sql", CASES[:8], ids=[c[0].__name__ for c in CASES[:8]])
 def test_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     assert_same_rows(spark_rows(job(spark, odd)), duck_query(odd, sql), rel=1e-9, abs_tol=1e-9)
@@ -112,3 +113,17 @@ def test_training_set_shapes(spark, sf001):
     assert {name: columns for name, (_, columns) in got.items()} == {
         "heartrate": 3, "rbpm": 3, "spo2": 3, "bpmm": 3, "all": 12}
     assert 0 < got["all"][0] <= min(rows for rows, _ in got.values())
+
+
+def test_hours_fill_gaps_and_end_with_the_stay(spark, tmp_path):
+    t = lambda h, m=0: dt.datetime(2100, 1, 1, h, m)
+    stays = [(1, t(0, 30), t(3, 30)), (2, t(0), None), (3, t(5), t(5)), (4, t(5), None), (5, t(0), t(0, 1))]
+    events = [(1, 220045, t(0, 29), 1.0), (1, 220045, t(0, 30), 80.0), (1, 220045, t(1, 29), 90.0), (1, 220210, t(2, 30), 20.0),
+              (1, 220045, t(3, 30), 5.0), (2, 220277, t(1), 97.0), (2, 220045, t(1), None), (2, 1, t(4), 7.0)]
+    spark.createDataFrame(stays, "icustay_id long, intime timestamp_ntz, outtime timestamp_ntz").write.parquet(
+        str(tmp_path / "icustays.parquet"))
+    spark.createDataFrame(events, "icustay_id long, itemid int, charttime timestamp_ntz, valuenum double").write.parquet(
+        str(tmp_path / "chartevents.parquet"))
+    got = sorted(tuple(r) for r in vitals.icu_vital_hours(spark, str(tmp_path)).collect())
+    assert got == [(1, 0, 85.0, None, None, None, 2), (1, 1, 85.0, None, None, None, 0), (1, 2, 85.0, 20.0, None, None, 1),
+                   (2, 0, None, None, None, None, 0), (2, 1, None, None, 97.0, None, 1), (5, 0, None, None, None, None, 0)]

@@ -1,14 +1,16 @@
 """Fitted logistic models meet their optimality conditions; scores, rankings and persistence behave."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from bedside.operators.features import apply_scaler
 from bedside.operators.linear import LinearModel, rank_influence
 from bedside.operators.text import tfidf_weights
 from bedside.plans import hypertension, mortality
-from bedside.presets import MORTALITY_FEATURES
+from bedside.presets import MORTALITY_FEATURES, VITAL_ITEMS
 from bedside.sources.tables import read_table
+from tests.conftest import duck_query
 
 
 def _sigmoid(z):
@@ -131,3 +133,24 @@ def test_hypertension_metrics_and_curves_follow_from_the_scores(spark, sf001):
         assert metrics[name].auc == pytest.approx(_auc(rows["hypertension"], rows["probability"]), abs=1e-6)
         ends = curves[curves["feature_set"] == name].sort_values(["fpr", "tpr"])[["fpr", "tpr"]].to_numpy()
         assert tuple(ends[0]) == (0.0, 0.0) and tuple(ends[-1]) == (1.0, 1.0)
+
+
+def test_uncoded_hypertension_follows_from_the_saved_model(spark, sf001, tmp_path):
+    found = hypertension.uncoded_hypertension_review(spark, sf001, str(tmp_path)).toPandas().set_index("hadm_id")
+    model = LinearModel.load(spark, str(tmp_path / "model"))
+    ranges = duck_query(sf001, "SELECT itemid, min(valuenum) a, max(valuenum) b FROM hypertension_charts GROUP BY 1")
+    events = duck_query(sf001, "SELECT hadm_id, itemid, valuenum FROM chartevents").merge(ranges, on="itemid")
+    events["valuenum"] = events["valuenum"].where(events["valuenum"].between(events["a"], events["b"]))
+    stats = events.groupby(["hadm_id", "itemid"])["valuenum"].agg(["size", "min", "max", "mean"])
+    stats = stats[stats["size"] >= 2].unstack("itemid")
+    columns = {f"{name}_{s}": stats[s, code] for code, name in VITAL_ITEMS.items() for s in ("min", "max", "mean")}
+    features = pd.DataFrame(columns).dropna()
+    assert sorted(features.index) == sorted(found.index) and len(found) > 50
+    margin = model.intercept
+    for name, weight in zip(model.features, model.coefficients):
+        low, high = model.scaler.stats[name]
+        margin = margin + weight * (features[name] - low) / (high - low)
+    assert found["probability"].sort_index().to_numpy() == pytest.approx((1 / (1 + np.exp(-margin))).sort_index().to_numpy())
+    coded = set(duck_query(sf001, "SELECT hadm_id FROM diagnoses_icd WHERE icd9_code SIMILAR TO '40[1-5].*'")["hadm_id"])
+    assert (found["coded"] == [int(i in coded) for i in found.index]).all() and found["coded"].nunique() == 2
+    assert (found["review"] == ((found["probability"] > 0.4) & (found["coded"] == 0))).all()
