@@ -76,13 +76,10 @@ def _pad(seqs: list) -> tuple[np.ndarray, np.ndarray]:
     return x, m
 
 
-def forward(p: dict[str, np.ndarray], x: np.ndarray, m: np.ndarray, keep: bool = False):
-    """Run the LSTM over padded sequences; masked steps carry the state unchanged."""
-    n, t_max = x.shape
-    units = p["U"].shape[0]
-    h = np.zeros((n, units))
-    c = np.zeros((n, units))
-    cache = []
+def advance(p: dict[str, np.ndarray], x: np.ndarray, m: np.ndarray, h: np.ndarray, c: np.ndarray,
+            cache: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The LSTM's state after some more steps of padded sequences; masked steps carry it unchanged."""
+    t_max, units = x.shape[1], p["U"].shape[0]
     for t in range(t_max):
         z = x[:, t:t + 1] * p["W"] + h @ p["U"] + p["b"]
         i, f = _sigmoid(z[:, :units]), _sigmoid(z[:, units:2 * units])
@@ -91,12 +88,40 @@ def forward(p: dict[str, np.ndarray], x: np.ndarray, m: np.ndarray, keep: bool =
         tc = np.tanh(c_new)
         h_new = o * tc
         mt = m[:, t:t + 1]
-        if keep:
+        if cache is not None:
             cache.append((h, c, i, f, g, o, tc, mt))
         h = mt * h_new + (1 - mt) * h
         c = mt * c_new + (1 - mt) * c
-    prob = _sigmoid(h @ p["w_out"] + p["b_out"][0])
-    return prob, h, cache
+    return h, c
+
+
+def verdict(p: dict[str, np.ndarray], h: np.ndarray) -> np.ndarray:
+    """Probability of the label at a state."""
+    return _sigmoid(h @ p["w_out"] + p["b_out"][0])
+
+
+def forward(p: dict[str, np.ndarray], x: np.ndarray, m: np.ndarray, keep: bool = False):
+    """Run the LSTM over whole padded sequences."""
+    start, cache = np.zeros((len(x), p["U"].shape[0])), []
+    h, _ = advance(p, x, m, start, start, cache if keep else None)
+    return verdict(p, h), h, cache
+
+
+def score_sequences(p: dict[str, np.ndarray], seqs: list, steps: int = 1000, together: int = 256) -> np.ndarray:
+    """Probability of each sequence. Up to ``together`` of similar length are padded, ``steps`` values at a time."""
+    out = np.zeros(len(seqs))
+    order = np.argsort([len(s) for s in seqs], kind="stable")
+    for at in range(0, len(order), together):
+        rows = order[at:at + together]
+        h = c = np.zeros((len(rows), p["U"].shape[0]))
+        for start in range(0, len(seqs[rows[-1]]), steps):
+            # The shorter sequences stand first and are left out once they have ended.
+            open_ = np.array([len(seqs[r]) > start for r in rows])
+            part = _pad([np.asarray(seqs[r][start:start + steps], dtype=float) for r in rows[open_]])
+            h, c = h.copy(), c.copy()
+            h[open_], c[open_] = advance(p, *part, h[open_], c[open_])
+        out[rows] = verdict(p, h)
+    return out
 
 
 def loss_and_grads(p: dict[str, np.ndarray], x: np.ndarray, m: np.ndarray, y: np.ndarray):
@@ -153,7 +178,7 @@ def _shard_trainer(states, key, seq, units, batch_size, seed):
     """The per-shard training function for one epoch, closed over each model's starting state."""
 
     def train_shard(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(key).reset_index(drop=True)
+        pdf = pdf.sort_values([*key, "_piece"]).reset_index(drop=True)
         model, shard = str(pdf["_model"].iloc[0]), int(pdf["_shard"].iloc[0])
         state = states[model]
         seq_list = [np.asarray(s, dtype=float) for s in pdf[seq]]
@@ -186,12 +211,38 @@ class SequenceModel:
                 if len(pdf) == 0:
                     continue
                 out = pdf[keep].copy()
-                x, msk = _pad([np.asarray(s, dtype=float) for s in pdf[seq]])
-                out["probability"] = forward(p, x, msk)[0]
+                out["probability"] = score_sequences(p, pdf[seq].tolist())
                 yield out
 
         return seqs.select(*keep, seq).mapInPandas(run, schema)
 
+    def score_chunks(self, chunks: DataFrame, key: list[str], chunk: str = "chunk", seq: str = "seq") -> DataFrame:
+        """``key, probability`` of sequences that come in pieces, in the order of ``chunk``.
+
+        The state goes from one piece to the next, so a sequence of any length
+        is scored without ever being put together.
+        """
+        units, vec = self.units, self.params
+        schema = StructType(chunks.select(*key).schema.fields + [StructField("probability", DoubleType(), True)])
+
+        def run(batches):
+            p, now, h, c = unflatten(vec, units), None, None, None
+            for pdf in batches:
+                done = []
+                for row, values in zip(pdf[key].itertuples(index=False, name=None), pdf[seq]):
+                    if row != now:
+                        if now is not None:
+                            done.append((*now, verdict(p, h)[0]))
+                        now, h, c = row, np.zeros((1, units)), np.zeros((1, units))
+                    if len(values):
+                        h, c = advance(p, *_pad([np.asarray(values, dtype=float)]), h, c)
+                yield pd.DataFrame(done, columns=schema.names)
+            if now is not None:
+                yield pd.DataFrame([(*now, verdict(p, h)[0])], columns=schema.names)
+
+        dealt = chunks.select(*key, chunk, seq).repartition(*key).sortWithinPartitions(*key, chunk)
+        return dealt.mapInPandas(run, schema)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the weights as a table of (tensor, idx, value)."""
         parts = unflatten(self.params, self.units)
@@ -208,9 +259,20 @@ class SequenceModel:
         return SequenceModel(units, vec)
 
 
+def training_pieces(seqs: DataFrame, key: list[str], seq: str, shards: int, longest: int, seed: int = 0) -> DataFrame:
+    """The sequences in pieces (``_piece``, from 0) of up to ``longest`` values, each with its ``_shard``.
+
+    The pieces of one sequence go to the shards in turn.
+    """
+    pieces = F.sequence(F.lit(0), F.floor(F.greatest(F.size(seq) - 1, F.lit(0)) / longest).cast("int"))
+    cut = seqs.select("*", F.explode(pieces).alias("_piece")).withColumn(
+        seq, F.slice(seq, F.col("_piece") * longest + 1, longest))
+    return cut.withColumn("_shard", F.pmod(F.pmod(F.xxhash64(*key, F.lit(seed)), F.lit(shards)) + F.col("_piece"), F.lit(shards)))
+
+
 def fit_sequence_classifiers(seqs: DataFrame, model_col: str, key: list[str], label: str, seq: str = "seq",
                              units: int = 32, epochs: int = 5, batch_size: int = 1, shards: int = 4,
-                             most: int = 200_000, seed: int = 0) -> dict[str, SequenceModel]:
+                             most: int = 200_000, longest: int = 2000, seed: int = 0) -> dict[str, SequenceModel]:
     """Train one model per value of ``model_col`` on (key..., seq, label) rows, all in the same jobs.
 
     Each epoch is one ``applyInPandas`` over (model, shard) groups, so the
@@ -221,7 +283,9 @@ def fit_sequence_classifiers(seqs: DataFrame, model_col: str, key: list[str], la
     Whatever the size of the data, a model is trained on ``shards`` shards whose
     weights are averaged after every epoch, so the states sent back stay as
     many. About ``most`` sequences a model are used, picked by a hash of their
-    key, which bounds what a shard holds.
+    key, which bounds what a shard holds. Sequences of more than ``longest``
+    values are cut into pieces that long; each piece learns the label on its own
+    and goes to a shard of its own, so one very long sequence fills no shard.
     """
     data = seqs.select(F.col(model_col).cast("string").alias("_model"), *key, seq,
                        F.col(label).cast("double").alias("_y"))
@@ -230,9 +294,10 @@ def fit_sequence_classifiers(seqs: DataFrame, model_col: str, key: list[str], la
     draw = F.pmod(F.xxhash64(*key, F.lit(seed), F.lit("draw")), F.lit(1 << 30)) / float(1 << 30)
     # An explicit partitioning by (model, shard) keeps adaptive execution from merging the small
     # groups into one task, and the grouped training below reuses it without another shuffle.
-    data = (data.where(draw < rates[F.col("_model")]) if sizes else data).withColumn(
-        "_shard", F.pmod(F.xxhash64(*key, F.lit(seed)), F.lit(shards)))
+    data = data.where(draw < rates[F.col("_model")]) if sizes else data
+    data = training_pieces(data, key, seq, shards, longest, seed)
     data = data.repartition(max(1, len(sizes) * shards), "_model", "_shard").persist()
+    used_of = {r["_model"]: r["n"] for r in data.where("_piece = 0").groupBy("_model").agg(F.count("*").alias("n")).collect()}
     states, history = {}, {m: [] for m in sizes}
     for m in sizes:
         vec = flatten(init_params(units, seed))
@@ -251,13 +316,13 @@ def fit_sequence_classifiers(seqs: DataFrame, model_col: str, key: list[str], la
             history[m].append((epoch + 1, sum(r["loss"] for r in mine) / used,
                                sum(r["correct"] for r in mine) / used))
     data.unpersist()
-    return {m: SequenceModel(units, states[m][0], history[m], sizes[m]) for m in sizes}
+    return {m: SequenceModel(units, states[m][0], history[m], used_of[m]) for m in sizes}
 
 
 def fit_sequence_classifier(seqs: DataFrame, key: list[str], label: str, seq: str = "seq", units: int = 32,
                             epochs: int = 5, batch_size: int = 1, shards: int = 4,
-                            most: int = 200_000, seed: int = 0) -> SequenceModel:
+                            most: int = 200_000, longest: int = 2000, seed: int = 0) -> SequenceModel:
     """Train a single model on (key..., seq, label) rows; see :func:`fit_sequence_classifiers`."""
     one = seqs.withColumn("_one", F.lit(0))
     return fit_sequence_classifiers(one, "_one", key, label, seq, units, epochs, batch_size, shards, most,
-                                    seed)["0"]
+                                    longest, seed)["0"]

@@ -30,7 +30,8 @@ def train_item_models(spark: SparkSession, base_dir: str, output_dir: str, epoch
     seqs = write_table(hypertension_vital_sequences(spark, base_dir), f"{output_dir}/sequences")
     trained = fit_sequence_classifiers(seqs.where(F.col("train") == 1), "itemid", ["hadm_id"], "hypertension",
                                        epochs=epochs, batch_size=batch_size, seed=seed)
-    models, scores = {}, []
+    models, nothing = {}, seqs.where(F.lit(False)).select("hadm_id", "itemid", "hypertension")
+    scores = [nothing.withColumns({"probability": F.lit(0.0), "signal": F.lit("")})]
     for code, name in VITAL_ITEMS.items():
         if str(code) not in trained:
             continue
@@ -77,7 +78,7 @@ def sequence_model_persistence(spark: SparkSession, base_dir: str, output_dir: s
     """Save each trained model as a table, reload it, and compare test scores of both copies."""
     out = output_dir or work_path(spark, "sequence_persistence")
     models, seqs, scores = train_item_models(spark, base_dir, out)
-    rows = []
+    rows = [scores.where(F.lit(False)).select("hadm_id", F.col("probability").alias("reloaded"), "signal")]
     for code, name in VITAL_ITEMS.items():
         if code not in models:
             continue

@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from bedside.operators.sequence import SequenceModel, fit_sequence_classifier, flatten, init_params, \
-    loss_and_grads, unflatten, _pad
+from bedside.operators.sequence import SequenceModel, fit_sequence_classifier, flatten, forward, init_params, \
+    loss_and_grads, score_sequences, training_pieces, unflatten, _pad
 from bedside.plans import sequences
 from bedside.presets import VITAL_ITEMS
 
@@ -56,6 +56,37 @@ def test_learns_order_and_scores_stably(spark, tmp_path):
     assert all(reloaded[k] == pytest.approx(one[k], abs=1e-12) for k in one)
 
 
+def test_long_sequences_are_scored_in_steps(spark):
+    rng = np.random.default_rng(2)
+    params = init_params(6, 1)
+    seqs = [rng.normal(size=n) for n in (1, 3000, 7, 0, 40, 9, 2500, 7)]
+    whole = [forward(params, *_pad([s]))[0][0] for s in seqs]
+    for steps, together in ((1000, 256), (7, 2), (5000, 3)):
+        assert score_sequences(params, seqs, steps, together) == pytest.approx(whole, abs=1e-12)
+    rows = [(k, at // 100, s[at:at + 100].tolist()) for k, s in enumerate(seqs) for at in range(0, max(len(s), 1), 100)]
+    chunks = spark.createDataFrame(rows[::-1], "k long, chunk int, seq array<double>").repartition(5)
+    model = SequenceModel(6, flatten(params))
+    got = {r.k: r.probability for r in model.score_chunks(chunks, ["k"]).collect()}
+    assert [got[k] for k in range(len(seqs))] == pytest.approx(whole, abs=1e-12)
+
+
+def test_one_long_sequence_fills_no_training_shard(spark):
+    rows = [(i, [float(i)] * 20) for i in range(500)] + [(1000, [0.5] * 50_000)]
+    pieces = training_pieces(spark.createDataFrame(rows, "k long, seq array<double>"), ["k"], "seq", 4, 1000)
+    dealt = pieces.selectExpr("_shard", "size(seq) AS n", "k", "_piece").toPandas()
+    sizes = dealt.groupby("_shard")["n"].sum()
+    assert sizes.sum() == 60_000 and len(sizes) == 4 and sizes.max() < 2 * sizes.median() and dealt["n"].max() == 1000
+
+
+def test_no_training_sequences(spark, tmp_path):
+    charts = spark.createDataFrame([], "hadm_id long, itemid int, charttime timestamp_ntz, valuenum double")
+    charts.write.parquet(str(tmp_path / "hypertension_charts.parquet"))
+    cohort = spark.createDataFrame([(1, 1, 1)], "hadm_id long, hypertension int, train int")
+    cohort.write.parquet(str(tmp_path / "hypertension_patients.parquet"))
+    for job in (sequences.hypertension_sequence_models, sequences.sequence_model_persistence):
+        assert job(spark, str(tmp_path)).count() == 0
+
+
 def test_saved_models_score_identically(spark, sf0001):
     rows = sequences.sequence_model_persistence(spark, sf0001).collect()
     assert {r.signal for r in rows} <= set(VITAL_ITEMS.values()) and rows
