@@ -6,7 +6,8 @@ import pytest
 
 from bedside.operators.features import apply_scaler
 from bedside.operators.linear import LinearModel, rank_influence
-from bedside.operators.text import tfidf_weights
+from bedside.operators.text import fit_idf, tfidf_weights
+from bedside.operators.text_model import fit_text_model
 from bedside.plans import hypertension, mortality
 from bedside.presets import MORTALITY_FEATURES, VITAL_ITEMS
 from bedside.sources.tables import read_table
@@ -154,3 +155,13 @@ def test_uncoded_hypertension_follows_from_the_saved_model(spark, sf001, tmp_pat
     coded = set(duck_query(sf001, "SELECT hadm_id FROM diagnoses_icd WHERE icd9_code SIMILAR TO '40[1-5].*'")["hadm_id"])
     assert (found["coded"] == [int(i in coded) for i in found.index]).all() and found["coded"].nunique() == 2
     assert (found["review"] == ((found["probability"] > 0.4) & (found["coded"] == 0))).all()
+
+
+def test_text_fit_on_a_working_set_equals_the_fit_on_all_terms(spark, sf001):
+    docs = mortality.note_documents(read_table(spark, sf001, "adult_notes")).where("train = 1 AND mort_icu IN (0, 1)")
+    docs = docs.persist()
+    idf = fit_idf(docs, "terms").persist()
+    whole, small = [fit_text_model(docs, idf, "mort_icu", C=5.0, working=w) for w in (20_000, 4)]
+    coefs = [{r.term: r.coef for r in m.terms.where("coef != 0").collect()} for m in (whole, small)]
+    assert len(coefs[0]) > 8 and small.bias == pytest.approx(whole.bias, abs=0.01)
+    assert all(coefs[0].get(t, 0.0) == pytest.approx(coefs[1].get(t, 0.0), abs=0.01) for t in {**coefs[0], **coefs[1]})
