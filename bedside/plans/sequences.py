@@ -14,7 +14,7 @@ from bedside.functions.columns import apply_threshold
 from bedside.operators.metrics import f_score, roc_auc, roc_curve
 from bedside.operators.sequence import SequenceModel, fit_sequence_classifiers
 from bedside.plans.hypertension import fit_all_sets, set_metrics
-from bedside.plans.mortality import fit_tabular_model, fit_text, note_documents
+from bedside.plans.mortality import fit_tabular_model, text_model
 from bedside.plans.vitals import hypertension_vital_sequences
 from bedside.presets import VITAL_ITEMS
 from bedside.session import work_path
@@ -101,7 +101,7 @@ def model_fit_diagnostics(spark: SparkSession, base_dir: str, output_dir: str |
     rows = []
     tabular = fit_tabular_model(read_table(spark, base_dir, "adult_icu"))
     rows.append(("logistic", "tabular_mortality", None, tabular.iterations, tabular.objective_history[-1], None))
-    text = fit_text(note_documents(read_table(spark, base_dir, "adult_notes")))
+    text = text_model(read_table(spark, base_dir, "adult_notes"))
     rows.append(("logistic", "text_mortality", None, text.iterations, text.loss, None))
     fits, _ = fit_all_sets(spark, base_dir, f"{out}/vitals")
     for f in fits:

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from bedside.functions.text import clean_text, clean_tokens, long_terms
 from bedside.operators.features import wide_item_stats
 from bedside.operators.text_model import TextModel
-from bedside.plans.mortality import fit_text, note_documents
+from bedside.plans.mortality import text_model
 from bedside.presets import HEART_RATE_ITEM, VITAL_ITEMS
 from bedside.session import work_path
 from bedside.sources.schemas import SCHEMAS
@@ -152,7 +152,7 @@ def streaming_note_mortality_scores(spark: SparkSession, base_dir: str, paths: S
     except AnalysisException:
         if not own:
             raise
-        fit_text(note_documents(read_table(spark, base_dir, "adult_notes"))).save(spark, model_path)
+        text_model(read_table(spark, base_dir, "adult_notes")).save(spark, model_path)
         model = TextModel.load(spark, model_path)
     notes = _source(spark, base_dir, "noteevents", source_dir, max_files)
     docs = notes.select("row_id", "hadm_id", long_terms(clean_text("text", lowercase=False)).alias("terms"))
