@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bedside.operators.cohort import all_present
+
 
 def group_stats(df: DataFrame, keys: Sequence[str], value: str, min_rows: int = 2) -> DataFrame:
     """Rows, minimum, maximum and mean of ``value`` per group, for groups of at least ``min_rows`` rows.
@@ -106,6 +108,16 @@ def fit_min_max(train: DataFrame, cols: Sequence[str]) -> ColumnStats:
     return ColumnStats("min_max", {c: (row[f"a{i}"], row[f"b{i}"]) for i, c in enumerate(cols)})
 
 
+def fit_min_max_sets(train: DataFrame, sets: Mapping[str, Sequence[str]]) -> dict[str, ColumnStats]:
+    """For each named set of columns, their minimum and maximum over the rows complete in the set, in one aggregation."""
+    whole = {name: F.when(all_present(cols), F.struct(*cols)) for name, cols in sets.items()}
+    aggs = [F.struct(*[F.struct(F.min(whole[name][c]), F.max(whole[name][c])) for c in cols]).alias(name)
+            for name, cols in sets.items()]
+    row = train.agg(*aggs).first()
+    return {name: ColumnStats("min_max", {c: tuple(pair) for c, pair in zip(cols, row[name])})
+            for name, cols in sets.items()}
+
+
 def fit_mean_std(train: DataFrame, cols: Sequence[str]) -> ColumnStats:
     """Mean and sample standard deviation (divisor n - 1) of each column, in one aggregation."""
     aggs = []

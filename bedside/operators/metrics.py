@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedside.operators.ordering import running_totals
@@ -51,28 +51,21 @@ def roc_curve(df: DataFrame, label: str, score: str, group_cols: Sequence[str] =
     next one (the three points are collinear with equal spacing). The origin,
     with a NULL threshold, is added. Groups missing a class give no points.
     """
-    groups = list(group_cols) or ["_all"]
-    data = df if group_cols else df.withColumn("_all", F.lit(0))
-    agg = _by_score(data, label, score, groups)
-    cum = running_totals(agg, groups, [F.col("_score").desc()], ["_pos", "_neg"])
-    totals = agg.groupBy(*groups).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
-    totals = totals.where((F.col("_P") > 0) & (F.col("_N") > 0))
-    cand = cum.select(*groups, "_score", "position", F.col("cum__pos").alias("tp"), F.col("cum__neg").alias("fp"))
+    groups = list(group_cols)
+    rows = running_totals(_by_score(df, label, score, groups), groups, [F.col("_score")], ["_pos", "_neg"],
+                          with_neighbours=True).where("all__pos > 0 AND all__neg > 0")
+    top = F.col("position") == F.col("n_rows")
     if drop_intermediate:
-        prev = cand.select(*groups, (F.col("position") + 1).alias("position"),
-                           F.col("tp").alias("tp_prev"), F.col("fp").alias("fp_prev"))
-        nxt = cand.select(*groups, (F.col("position") - 1).alias("position"),
-                          F.col("tp").alias("tp_next"), F.col("fp").alias("fp_next"))
-        linked = cand.join(prev, on=[*groups, "position"], how="left").join(nxt, on=[*groups, "position"], how="left")
-        interior_same = ((F.col("tp") - F.col("tp_prev")) == (F.col("tp_next") - F.col("tp"))) & (
-            (F.col("fp") - F.col("fp_prev")) == (F.col("fp_next") - F.col("fp")))
-        cand = linked.where(F.col("tp_prev").isNull() | F.col("tp_next").isNull() | ~interior_same)
-    points = cand.join(totals, on=groups, how="inner").select(*groups, F.col("_score").cast("double").alias("threshold"),
-                           (F.col("fp") / F.col("_N")).alias("fpr"), (F.col("tp") / F.col("_P")).alias("tpr"))
-    origin = totals.select(*groups, F.lit(None).cast("double").alias("threshold"),
-                           F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
-    out = points.unionByName(origin)
-    return out if group_cols else out.drop("_all")
+        # In ascending order, a row's own counts are the step to it and those of the row before the step after it.
+        same_steps = (F.col("_pos") == F.col("before__pos")) & (F.col("_neg") == F.col("before__neg"))
+        rows = rows.where(top | (F.col("position") == 1) | ~same_steps)
+
+    def rate(kind: str) -> Column:
+        return (F.col(f"all_{kind}") - F.col(f"cum_{kind}") + F.col(kind)) / F.col(f"all_{kind}")
+
+    point = F.struct(F.col("_score").cast("double").alias("threshold"), rate("_neg").alias("fpr"), rate("_pos").alias("tpr"))
+    origin = F.struct(F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
+    return rows.select(*groups, F.inline(F.when(top, F.array(origin, point)).otherwise(F.array(point))))
 
 
 def accuracy(df: DataFrame, label: str, prediction: str) -> DataFrame:

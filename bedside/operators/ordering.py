@@ -21,11 +21,16 @@ from bedside.sources.sinks import write_table
 
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column],
-                   sum_cols: Sequence[str]) -> DataFrame:
+                   sum_cols: Sequence[str], with_neighbours: bool = False) -> DataFrame:
     """Add inclusive running sums ``cum_<col>`` and a 1-based ``position`` per group.
 
     ``order_cols`` must order rows totally within a group. Group columns hold
     no NULL. A group may own any share of the rows: ranges cut through it.
+
+    ``with_neighbours`` also adds ``before_<col>``, the summed column of the row
+    before (NULL for the first), ``all_<col>``, its sum over the group, and
+    ``n_rows``. Each range hands its last row to the next one, so no row is
+    joined to another; this needs ascending ``order_cols``.
     """
     groups = list(group_cols)
     dealt = (df.repartitionByRange(*groups, *order_cols)
@@ -33,15 +38,26 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     dealt = write_table(dealt, work_path(df.sparkSession, "ordered"))
     cols = [*sum_cols, "_one"]
     keys = [*groups, "_part"]
-    totals = dealt.groupBy(*keys).agg(*[F.sum(c).alias(f"_tot_{c}") for c in cols])
-    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}")
-                                     for c in cols])
-    within = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    local = dealt.select("*", *[F.coalesce(F.sum(c).over(within), F.lit(0)).alias(f"_loc_{c}") for c in cols])
-    out = local.join(offsets, on=keys, how="inner")
+    parts = [F.sum(c).alias(f"_tot_{c}") for c in cols]
+    if with_neighbours:
+        parts.append(F.max_by(F.struct(*sum_cols), F.struct(*order_cols)).alias("_end"))
+    totals = dealt.groupBy(*keys).agg(*parts)
+    ranges = Window.partitionBy(*groups).orderBy("_part")
+    before = ranges.rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*groups)
+    offsets = [F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in cols]
+    within = Window.partitionBy(*keys).orderBy(*order_cols)
+    local = [F.coalesce(F.sum(c).over(within.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)).alias(f"_loc_{c}")
+             for c in cols]
+    if with_neighbours:
+        offsets += [F.sum(f"_tot_{c}").over(whole).alias("n_rows" if c == "_one" else f"all_{c}") for c in cols]
+        offsets.append(F.lag("_end").over(ranges).alias("_end"))
+        local.append(F.lag(F.struct(*sum_cols)).over(within).alias("_last"))
+    out = dealt.select("*", *local).join(totals.select(*keys, *offsets), on=keys, how="inner")
     named = {("position" if c == "_one" else f"cum_{c}"): F.col(f"_off_{c}") + F.col(f"_loc_{c}") for c in cols}
-    return out.withColumns(named).drop("_part", "_one", *[f"_{p}_{c}" for p in ("off", "loc") for c in cols])
+    if with_neighbours:
+        named |= {f"before_{c}": F.coalesce("_last", "_end")[c] for c in sum_cols}
+    return out.withColumns(named).drop("_part", "_one", "_last", "_end", *[f"_{p}_{c}" for p in ("off", "loc") for c in cols])
 
 
 def dense_positions(df: DataFrame, col: str, out: str = "position0") -> DataFrame:

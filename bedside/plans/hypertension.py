@@ -1,21 +1,23 @@
 """Hypertension models from aggregated vitals: one L2 logistic model per feature set.
 
-The wide feature table is built and written once, then every feature set
-reads the stored table: each set drops its own incomplete rows, fits min-max
-statistics on its training rows, fits ``0.5|w|^2 + 3 * sum log-loss`` and
-scores its test rows at the strict 0.4 threshold.
+The wide feature table is built and written once, then all feature sets are
+fitted together in passes over the stored table: each set drops its own
+incomplete rows, fits min-max statistics on its training rows, fits
+``0.5|w|^2 + 3 * sum log-loss`` and scores its test rows at the strict 0.4
+threshold.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedside.operators.cohort import all_present
-from bedside.operators.features import fit_min_max, wide_item_stats
-from bedside.operators.linear import LinearModel, fit_logistic
+from bedside.operators.features import fit_min_max_sets, wide_item_stats
+from bedside.operators.linear import LinearModel, fit_logistic_sets
 from bedside.operators.metrics import f_score, roc_auc, roc_curve
 from bedside.plans.vitals import vitals_features
 from bedside.presets import HYPERTENSION_CODES, HYPERTENSION_FEATURE_SETS, VITAL_ITEMS
@@ -34,28 +36,27 @@ class FeatureSetFit:
     scores: DataFrame
 
 
-def fit_feature_set(features: DataFrame, name: str) -> FeatureSetFit:
-    """Fit and score one feature set over the stored feature table."""
-    cols = HYPERTENSION_FEATURE_SETS[name]
-    usable = features.where(all_present(cols) & F.col("hypertension").isin(0, 1))
-    train = usable.where(F.col("train") == 1)
-    test = usable.where(F.col("train") == 0)
-    scaler = fit_min_max(train, cols)
-    model = fit_logistic(train, cols, "hypertension", C=VITALS_C, penalty="l2", scaler=scaler)
-    scores = model.score(test, threshold=VITALS_THRESHOLD).select(
-        F.lit(name).alias("feature_set"), "hadm_id", "hypertension", "probability", "prediction")
-    return FeatureSetFit(name, model, scores)
+def fit_feature_sets(features: DataFrame, names: Sequence[str] = tuple(HYPERTENSION_FEATURE_SETS)) -> list[FeatureSetFit]:
+    """Fit the named feature sets over the stored feature table in shared passes, and score their test rows."""
+    sets = {name: HYPERTENSION_FEATURE_SETS[name] for name in names}
+    labelled = features.where(F.col("hypertension").isin(0, 1))
+    train = labelled.where(F.col("train") == 1)
+    models = fit_logistic_sets(train, sets, "hypertension", C=VITALS_C, scalers=fit_min_max_sets(train, sets))
+    fits = []
+    for name, cols in sets.items():
+        test = labelled.where(all_present(cols) & (F.col("train") == 0))
+        scores = models[name].score(test, threshold=VITALS_THRESHOLD).select(
+            F.lit(name).alias("feature_set"), "hadm_id", "hypertension", "probability", "prediction")
+        fits.append(FeatureSetFit(name, models[name], scores))
+    return fits
 
 
 def fit_all_sets(spark: SparkSession, base_dir: str, output_dir: str) -> tuple[list[FeatureSetFit], DataFrame]:
     features = write_table(vitals_features(read_table(spark, base_dir, "hypertension_charts"),
                                            read_table(spark, base_dir, "hypertension_patients")),
                            f"{output_dir}/features")
-    fits = []
-    for name in HYPERTENSION_FEATURE_SETS:
-        fit = fit_feature_set(features, name)
-        fit.model.save(spark, f"{output_dir}/models/{name}")
-        fits.append(fit)
+    fits = fit_feature_sets(features)
+    LinearModel.save_all(spark, {fit.name: fit.model for fit in fits}, f"{output_dir}/models")
     scores = fits[0].scores
     for fit in fits[1:]:
         scores = scores.unionByName(fit.scores)
@@ -116,7 +117,7 @@ def uncoded_hypertension_review(spark: SparkSession, base_dir: str, output_dir:
     classes = cohort.where(all_present(columns) & (F.col("train") == 1) & F.col("hypertension").isin(0, 1))
     if classes.select("hypertension").distinct().count() < 2:
         return spark.createDataFrame([], "hadm_id long, probability double, coded int, review int")
-    model = fit_feature_set(cohort, "all").model
+    model = fit_feature_sets(cohort, ["all"])[0].model
     model.save(spark, f"{out}/model")
     events = plausible_values(read_table(spark, base_dir, "chartevents").select("hadm_id", "itemid", "valuenum"), charts)
     wide = wide_item_stats(events, "hadm_id", "itemid", "valuenum", VITAL_ITEMS, min_rows=2).where(all_present(columns))

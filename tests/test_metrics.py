@@ -74,6 +74,30 @@ def test_hot_group_is_cut_into_ranges(spark):
     assert {r.g: (r.top, r.d) for r in got.collect()} == {"hot": (18000, 18000), "cold": (2000, 2000)}
 
 
+@pytest.mark.parametrize("ranges", [1, 7, 40])
+def test_neighbours_cross_range_borders(spark, ranges):
+    rng = random.Random(ranges)
+    rows = [(g, v, rng.randint(0, 9)) for g, size in (("hot", 500), ("one", 1), ("few", 3)) for v in range(size)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", ranges)
+    try:
+        df = spark.createDataFrame(rows, "g string, v int, w long")
+        got = running_totals(df, ["g"], [F.col("v")], ["w"], with_neighbours=True).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    weights = {(g, v): w for g, v, w in rows}
+    assert len(got) == len(rows)
+    for r in got:
+        own = [w for (g, _), w in weights.items() if g == r.g]
+        assert (r.before_w, r.all_w, r.n_rows) == (weights.get((r.g, r.v - 1)), sum(own), len(own))
+
+
+def test_roc_curve_joins_no_score_to_its_neighbour(spark):
+    df = spark.createDataFrame(SCORES, "label int, score double")
+    plan = roc_curve(df, "label", "score")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1  # of scores with the offsets of their range
+
+
 def test_dense_positions_follow_code_points(spark):
     words = ["b", "a", "ab", "é", "Z", "zz", "a", "abcdefghij", "abcdefghi", "µ", "_"]
     df = spark.createDataFrame([(w,) for w in words], "t string")

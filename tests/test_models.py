@@ -4,8 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from bedside.operators.features import apply_scaler
-from bedside.operators.linear import LinearModel, rank_influence
+from bedside.operators.features import apply_scaler, fit_min_max_sets
+from bedside.operators.linear import LinearModel, fit_logistic_sets, rank_influence
 from bedside.operators.text import fit_idf, tfidf_weights
 from bedside.operators.text_model import fit_text_model
 from bedside.plans import hypertension, mortality
@@ -33,6 +33,36 @@ def test_tabular_fit_is_stationary(spark, sf001):
     assert model.n_train == len(pdf)
 
 
+def test_sets_fitted_together_reach_their_own_optimum(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(600, 3)) * [1, 50, 0] + [0, 1000, 7]
+    y = (rng.random(600) < _sigmoid(2 * x[:, 0] - 3)).astype(int)
+    rows = [(int(label), *map(float, row)) for label, row in zip(y, x)]
+    rows = [(r[0], None if i % 5 == 0 else r[1], r[2], r[3]) for i, r in enumerate(rows)] + [(None, 0.0, 0.0, 7.0), (2, 0.0, 0.0, 7.0)]
+    df = spark.createDataFrame(rows, "y int, a double, b double, c double")
+    sets = {"a": ["a"], "bc": ["b", "c"], "all": ["c", "a", "b"]}
+    scalers = fit_min_max_sets(df.where("y IN (0, 1)"), sets)
+    for name, model in fit_logistic_sets(df, sets, "y", C=3.0, scalers=scalers).items():
+        cols = np.array([[np.nan if v is None else v for v in r[1:]] for r in rows[:600]])[:, ["abc".index(c) for c in sets[name]]]
+        known = ~np.isnan(cols).any(axis=1)
+        cols, low, high = cols[known], cols[known].min(axis=0), cols[known].max(axis=0)
+        assert [scalers[name].stats[c] for c in sets[name]] == list(zip(low, high))
+        scaled = (cols - low) / np.where(high > low, high - low, 1)
+        residual = _sigmoid(scaled @ model.coefficients + model.intercept) - y[known]
+        assert model.n_train == known.sum() == (600 if name == "bc" else 480)
+        assert np.abs(np.array(model.coefficients) + 3 * scaled.T @ residual).max() < 1e-6
+        assert abs(residual.sum()) < 1e-6 and model.objective_history == sorted(model.objective_history, reverse=True)
+
+
+def test_one_class_and_no_rows(spark):
+    df = spark.createDataFrame([(1, 0.5, None), (1, 2.0, None)], "y int, a double, b double")
+    model = fit_logistic_sets(df, {"a": ["a"]}, "y")["a"]
+    assert (model.coefficients, model.intercept, model.n_train) == ([0.0], np.inf, 2)
+    assert [r.probability for r in model.score(df).collect()] == [1.0, 1.0]
+    with pytest.raises(ValueError, match="no training rows for b"):
+        fit_logistic_sets(df, {"a": ["a"], "b": ["b"]}, "y")
+
+
 def test_text_fit_meets_l1_conditions(spark, sf001):
     """The optimum holds over the whole vocabulary, terms left out of the fit included."""
     docs = mortality.note_documents(read_table(spark, sf001, "adult_notes"))
