@@ -27,9 +27,3 @@ def apply_threshold(score: str | Column, threshold: float) -> Column:
 def logistic(margin: Column) -> Column:
     """The logistic function 1 / (1 + exp(-margin))."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
-
-
-def flag_split(flag: str | Column) -> Column:
-    """'train' for 1, 'test' for 0, 'neither' for any other value or NULL."""
-    flag = F.col(flag) if isinstance(flag, str) else flag
-    return (F.when(flag == 1, F.lit("train")).when(flag == 0, F.lit("test")).otherwise(F.lit("neither")))

@@ -1,4 +1,4 @@
-"""Relational building blocks for cohort work: splits, complete cases, code lookups, label joins."""
+"""Relational building blocks for cohort work: complete rows, code lookups, shapes."""
 
 from __future__ import annotations
 
@@ -8,16 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def split_by_flag(df: DataFrame, flag: str = "train") -> tuple[DataFrame, DataFrame]:
-    """Split on a stored 0/1 flag: rows with 1 train, rows with 0 test; others are in neither."""
-    return df.where(F.col(flag) == 1), df.where(F.col(flag) == 0)
-
-
-def complete_cases(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep rows with every listed column non-NULL."""
-    return df.na.drop(how="any", subset=list(cols))
-
-
 def all_present(cols: Sequence[str]) -> Column:
     """Column that is true when every listed column is non-NULL."""
     cond = F.lit(True)
@@ -39,51 +29,6 @@ def decode(facts: DataFrame, dictionary: DataFrame, code: str, dict_id: str = "r
     return facts.join(dictionary, on=code, how="inner")
 
 
-def attach_labels(df: DataFrame, cohort: DataFrame, key: str) -> DataFrame:
-    """Left-join label and split columns; rows without a cohort row get NULL labels."""
-    return df.join(cohort, on=key, how="left")
-
-
-def value_range(df: DataFrame, value: str, min_as: str = "min_value", max_as: str = "max_value") -> DataFrame:
-    """Global minimum and maximum; empty input gives one row of NULLs."""
-    return df.agg(F.min(value).alias(min_as), F.max(value).alias(max_as))
-
-
 def dataset_shape(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows and feature columns of a training set."""
     return df.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("n_cols", F.lit(len(cols)))
-
-
-def merge_with_suffixes(left: DataFrame, right: DataFrame, key: str | Sequence[str],
-                        suffixes: tuple[str, str] = ("_x", "_y"), how: str = "left") -> DataFrame:
-    """Join two tables on ``key``; columns present on both sides get ``suffixes`` (left, right).
-
-    Several right rows for one key multiply the left row, as in any join.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    clash = (set(left.columns) & set(right.columns)) - set(keys)
-    lhs = left.withColumnsRenamed({c: c + suffixes[0] for c in clash})
-    rhs = right.withColumnsRenamed({c: c + suffixes[1] for c in clash})
-    return lhs.join(rhs, on=keys, how=how)
-
-
-def align_on_key(frames: Sequence[DataFrame], key: str) -> DataFrame:
-    """Place several per-key tables side by side with full outer joins; absent pairs are NULL."""
-    out = frames[0]
-    for other in frames[1:]:
-        out = out.join(other, on=key, how="full")
-    return out
-
-
-def pivot_features(stats: DataFrame, key: str, item: str, names: dict, values: Sequence[str]) -> DataFrame:
-    """Pivot a long (key, item, value columns...) table to one row per key and ``<name>_<value>`` columns.
-
-    The item list is given, so Spark skips the job that would discover the
-    pivot values; absent (key, item) pairs are NULL.
-    """
-    codes = list(names)
-    pivoted = stats.groupBy(key).pivot(item, codes).agg(*[F.first(v).alias(v) for v in values])
-    renamed = {f"{code}_{v}": f"{names[code]}_{v}" for code in codes for v in values}
-    if len(values) == 1:
-        renamed = {str(code): f"{names[code]}_{values[0]}" for code in codes}
-    return pivoted.withColumnsRenamed(renamed)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
@@ -20,16 +18,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str, schema: StructType
     return spark.read.schema(schema or SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def load_tables(spark: SparkSession, base_dir: str, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
-    """Scan several tables and register each as a temporary view under its own name."""
-    frames = {}
-    for name in names or SCHEMAS:
-        df = read_table(spark, base_dir, name)
-        df.createOrReplaceTempView(name)
-        frames[name] = df
-    return frames
-
-
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Replace floating NaN by NULL so that aggregates skip missing values."""
     doubles = [f.name for f in df.schema.fields if isinstance(f.dataType, DoubleType)]

@@ -65,21 +65,3 @@ def test_many_to_many_stay_note_pairs(spark, tmp_path):
     assert {r.stay_seconds for r in pairs} == {86400, None}
     same = cohort.icu_stay_admission_summaries(spark, str(tmp_path)).collect()
     assert sorted((r.icustay_id, r.note_row_id) for r in same) == [(1, 7), (2, 8)]
-
-
-def test_merge_align_and_pivot(spark):
-    from bedside.operators.cohort import align_on_key, merge_with_suffixes, pivot_features
-    left = spark.createDataFrame([(1, 0, 1), (2, 1, 0)], "k int, train int, label int")
-    right = spark.createDataFrame([(1, 1, "a"), (1, 1, "b")], "k int, train int, text string")
-    rows = merge_with_suffixes(left, right, "k").orderBy("k", "text").collect()
-    assert [(r.k, r.train_x, r.train_y, r.text) for r in rows] == [(1, 0, 1, "a"), (1, 0, 1, "b"), (2, 1, None, None)]
-    a = spark.createDataFrame([(1, 5.0)], "k int, lo double")
-    b = spark.createDataFrame([(2, 7.0)], "k int, hi double")
-    aligned = {r.k: (r.lo, r.hi) for r in align_on_key([a, b], "k").collect()}
-    assert aligned == {1: (5.0, None), 2: (None, 7.0)}
-    stats = spark.createDataFrame([(1, 220045, 60.0, 80.0), (2, 220210, 12.0, 20.0)],
-                                  "hadm_id int, itemid int, min_value double, max_value double")
-    wide = pivot_features(stats.withColumnsRenamed({"min_value": "min", "max_value": "max"}), "hadm_id", "itemid",
-                          {220045: "heartrate", 220210: "rbpm"}, ["min", "max"])
-    got = {r.hadm_id: (r.heartrate_min, r.rbpm_max) for r in wide.collect()}
-    assert got == {1: (60.0, None), 2: (None, 20.0)}

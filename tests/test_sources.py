@@ -1,12 +1,11 @@
-"""Reading extracts and tables: quoted multi-line CSV notes, declared schemas, registered views."""
+"""Reading extracts and tables: quoted multi-line CSV notes, declared schemas."""
 
 import gzip
 
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from bedside.operators.cohort import dataset_shape, value_range
 from bedside.sources.schemas import ADULT_NOTES
-from bedside.sources.tables import load_tables, read_extract
+from bedside.sources.tables import read_extract
 
 
 def test_quoted_multiline_note_is_one_record(spark, tmp_path):
@@ -26,13 +25,3 @@ def test_nan_becomes_null_on_entry(spark, tmp_path):
     path2.write_text("k,v\n1,NaN\n2,3.5\n")
     got = sorted((r.k, r.v) for r in read_extract(spark, str(path2), schema).collect())
     assert got == [(1, None), (2, 3.5)]
-
-
-def test_tables_register_views_and_small_aggregates(spark, sf0001):
-    frames = load_tables(spark, sf0001, ["patients", "chartevents"])
-    assert spark.sql("SELECT count(*) FROM patients").first()[0] == frames["patients"].count()
-    empty = frames["chartevents"].where("itemid = -5")
-    r = value_range(empty, "valuenum").first()
-    assert r.min_value is None and r.max_value is None
-    shape = dataset_shape(frames["patients"], ["gender", "dob"]).first()
-    assert shape.n_rows == frames["patients"].count() and shape.n_cols == 2
