@@ -50,9 +50,18 @@ class BytePairCounter:
 
     @classmethod
     def from_file(cls, path: str) -> BytePairCounter:
-        """Read a ``tokenizers`` JSON file holding a byte-level BPE model."""
+        """Read a ``tokenizers`` JSON file holding a byte-level BPE model.
+
+        A file that changes or splits texts by rules of its own is an error: its counts would be wrong.
+        """
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
+        split, model = spec.get("pre_tokenizer") or {}, spec["model"]
+        usual = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+        own_rules = [spec.get("normalizer"), *(model.get(rule) for rule in (
+            "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))]
+        if model.get("type", "BPE") != "BPE" or not usual or any(own_rules):
+            raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
         ids = spec["model"]["vocab"]
         size = len(ids)
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]

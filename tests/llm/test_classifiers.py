@@ -4,12 +4,14 @@ import itertools
 import math
 import random
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bedside.llm.language import document_languages, fit_languages
-from bedside.llm.quality import STATISTICS, document_quality, keep_good_documents, text_statistics
+from bedside.llm.quality import STATISTICS, document_quality, fit_quality, keep_good_documents, text_statistics
 from bedside.llm.toxicity import SYMBOLS, ToxicWords, _meanings, character_model, decode, document_toxicity, restore
 
 EN, DE = "the an on er ing th ed and", "sch ein ung ü der ß keit ich"
@@ -59,6 +61,52 @@ def test_quality_of_unseen_documents(spark, labelled, folder):
     assert _accuracy(rows, labelled[1], "quality") > 0.98
 
 
+def test_quality_equals_the_ratio_of_two_densities(labelled):
+    docs, labels = labelled
+    pooled, ridge = 0.2, 0.01
+    model = fit_quality(docs, labels.select("doc_id", F.col("quality").alias("label")), pooled, ridge)
+    truth = {r.doc_id: r.quality for r in labels.collect()}
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    x = np.array([text_statistics(texts[i].encode()) for i in texts])
+    y = np.array([truth[i] for i in texts])
+    variances = np.diag(x.var(axis=0))
+    # Each class has one more document, at the mean of all and as widely spread.
+    own = [np.vstack([x[y == k], x.mean(axis=0)]) for k in (0, 1)]
+    covariances = [np.cov(rows.T, bias=True) + variances / len(rows) for rows in own]
+    common = sum(len(rows) * c for rows, c in zip(own, covariances)) / sum(map(len, own))
+    logs = []
+    for rows, covariance in zip(own, covariances):
+        shrunk = (1 - pooled) * covariance + pooled * common + ridge * variances
+        away = x - rows.mean(axis=0)
+        distance = np.einsum("ij,ij->i", away, np.linalg.solve(shrunk, away.T).T)
+        logs.append(np.log(len(rows)) - 0.5 * (distance + np.linalg.slogdet(shrunk)[1]))
+    expected = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))
+    scores = {r.doc_id: r.score for r in docs.select("doc_id", model.score("text").alias("score")).collect()}
+    assert np.allclose([scores[i] for i in texts], expected, atol=1e-6)
+
+
+def test_language_is_that_of_the_nearest_centroid(spark, labelled):
+    model = fit_languages(labelled[0], clusters=2)
+    assert sorted(model.languages) == ["de", "de", "en", "en"]
+    texts = [r.text for r in labelled[0].limit(40).collect()] + ["a", "Zz zz", "the 12 schüng", "日本語"]
+
+    def cosines(text):
+        # Bytes of " text " with every mark and digit as a space, in threes around a letter.
+        raw = f" {text.lower()} ".encode()
+        raw = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in raw)
+        cells = [(int.from_bytes(raw[i:i + 3], "big") * 2654435761 % 2**32) >> 20
+                 for i in range(len(raw) - 2) if raw[i + 1] != 32]
+        weights = {c: n * float(model.idf[c]) for c, n in Counter(cells).items()}
+        length = math.sqrt(sum(w * w for w in weights.values()))
+        return [sum(w * float(centroid[c]) for c, w in weights.items()) / length for centroid in model.centroids]
+
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    for r in df.select("i", model.predict("text").alias("p")).collect():
+        expected = cosines(texts[r.i])
+        assert r.p.score == pytest.approx(max(expected), abs=1e-5)
+        assert max(c for c, lang in zip(expected, model.languages) if lang == r.p.lang) > max(expected) - 1e-5
+
+
 def test_toxicity_of_unseen_documents(spark, labelled, folder):
     rows = document_toxicity(spark, folder).collect()
     assert len(rows) == 600 and all(0 <= r.score <= 1 for r in rows)

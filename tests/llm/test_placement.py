@@ -1,9 +1,11 @@
 """Sharding, source mixing and the pipeline: their laws on small made-up corpora and odd rows."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -21,6 +23,20 @@ def test_new_shard_only_takes_records(spark):
     assert sum(r.new == 3 for r in keys) / 20000 == pytest.approx(0.2, abs=0.02)
 
 
+def test_shards_match_plain_draws(spark):
+    weights = [1.0, 0.0, 2.5, 0.5]
+    keys = [0, 1, -1, 2**63 - 1, -2**63, *range(100, 400)]
+
+    def draw(key, shard):
+        seed = xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), 42)
+        bits = xxhash.xxh64_intdigest(shard.to_bytes(4, "little"), seed) >> 11
+        return -math.log((bits + 0.5) / 2**53) / weights[shard]
+
+    df = spark.createDataFrame([(k,) for k in keys], "k long")
+    got = {r.k: r.shard for r in df.select("k", rendezvous_shard(F.col("k"), weights).alias("shard")).collect()}
+    assert got == {k: min((0, 2, 3), key=lambda shard: draw(k, shard)) for k in keys}
+
+
 def test_document_shards_have_gapless_slots(spark, odd_documents, no_documents, save, tmp_path):
     rows = document_shards(spark, save(documents=odd_documents)).collect()
     assert len(rows) == odd_documents.count()

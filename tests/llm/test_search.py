@@ -1,5 +1,6 @@
 """Token counts, benchmark passages and vector search against plain definitions on small made-up inputs."""
 
+import json
 import os
 import random
 import re
@@ -10,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from bedside.llm.decontamination import FmIndex, benchmark_hits, document_contamination
-from bedside.llm.tokens import document_tokens
+from bedside.llm.tokens import BytePairCounter, document_tokens
 from bedside.llm.topk import embedding_neighbours, top_matches
 
 
@@ -27,6 +28,16 @@ def test_tokens_match_the_library(spark, save):
         assert (r.n_bytes, r.n_tokens, r.over_limit) == (len(text.encode()), count, count > 512), text[:40]
 
 
+@pytest.mark.parametrize("rule", [{"normalizer": {"type": "Lowercase"}}, {"pre_tokenizer": {"type": "Whitespace"}},
+                                  {"pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": True}}, {"pre_tokenizer": None}])
+def test_vocabularies_with_other_rules_are_refused(tmp_path, rule):
+    spec = {"normalizer": None, "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False}, "added_tokens": [],
+            "model": {"type": "BPE", "vocab": {}, "merges": []}}
+    (tmp_path / "other.json").write_text(json.dumps(spec | rule))
+    with pytest.raises(ValueError, match="not a plain byte-level BPE"):
+        BytePairCounter.from_file(str(tmp_path / "other.json"))
+
+
 def test_index_finds_every_occurrence():
     rng = np.random.default_rng(1)
     for letters in (1, 2, 30):
