@@ -4,11 +4,11 @@ MLlib has no recurrent model, so the network is a small NumPy helper: one
 LSTM layer (tanh cell, logistic gates, input/forget/cell/output order) read
 at the last step, one logistic output unit, binary cross-entropy and Adam.
 
-Training runs on Spark. Sequences are hashed into a fixed number of shards,
-and a bound on the training sequences of a model bounds their size. In each
-epoch every shard starts from the same weights and optimiser state, makes
-one pass over its sequences in a seeded order, and returns its final state;
+Training runs on Spark. Sequences are hashed into shards of bounded size. In
+each epoch every shard starts from the same weights and optimiser state, makes
+one pass over its sequences in a seeded order, and ends in a state of its own;
 the new global state is the example-weighted average (federated averaging).
+A task takes its shards forward together, a step of each at a time.
 With a single shard and batches of one this is plain sequential training.
 Scoring is a ``mapInPandas`` forward pass with the weights shipped in the
 task closure (about 4,400 numbers).
@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -174,22 +174,101 @@ def _train_pass(vec, m_vec, v_vec, step, seqs, labels, units, batch_size, seed):
     return flatten(p), flatten(mom), flatten(vel), step, total_loss, correct
 
 
+def joint_loss_and_grads(p: dict[str, np.ndarray], x: np.ndarray, m: np.ndarray, y: np.ndarray, share: np.ndarray):
+    """:func:`loss_and_grads` of several shards at once, each with weights of its own.
+
+    Every array has the shards as first axis. ``share`` (shards x batch) weighs
+    the sequences of a batch; 0 leaves one out. Returns losses, gradients and probabilities.
+    """
+    n, batch, t_max = x.shape
+    units, cache = p["U"].shape[1], []
+    h = c = np.zeros((n, batch, units))
+    bias = p["b"][:, None]
+    for t in range(t_max):
+        z = x[:, :, t:t + 1] * p["W"] + h @ p["U"] + bias
+        gates = _sigmoid(z)
+        i, f, o = gates[..., :units], gates[..., units:2 * units], gates[..., 3 * units:]
+        g, mt = np.tanh(z[..., 2 * units:3 * units]), m[:, :, t:t + 1]
+        c_new = f * c + i * g
+        tc = np.tanh(c_new)
+        cache.append((h, c, i, f, g, o, tc, mt))
+        h, c = h + mt * (o * tc - h), c + mt * (c_new - c)
+    prob = _sigmoid((h @ p["w_out"][:, :, None])[..., 0] + p["b_out"])
+    pc = np.clip(prob, 1e-7, 1 - 1e-7)
+    loss = -(share * (y * np.log(pc) + (1 - y) * np.log(1 - pc))).sum(axis=1)
+    dlogit = (prob - y) * share
+    grads = {"w_out": (dlogit[:, None] @ h)[:, 0], "b_out": dlogit.sum(axis=1, keepdims=True)}
+    dh, dc, back = dlogit[..., None] * p["w_out"][:, None], np.zeros_like(h), p["U"].transpose(0, 2, 1)
+    slopes = np.zeros((n, t_max, batch, 4 * units))
+    for t in range(t_max - 1, -1, -1):
+        _, c_prev, i, f, g, o, tc, mt = cache[t]
+        dct = dc + dh * o * (1 - tc * tc)
+        dz = np.concatenate([dct * g * i * (1 - i), dct * c_prev * f * (1 - f), dct * i * (1 - g * g),
+                             dh * tc * o * (1 - o)], axis=2) * mt
+        slopes[:, t] = dz
+        dh, dc = dz @ back + (1 - mt) * dh, mt * (dct * f) + (1 - mt) * dc
+    slopes = slopes.reshape(n, t_max * batch, -1)
+    before = np.stack([step[0] for step in cache], axis=1).reshape(n, t_max * batch, units)
+    grads |= {"U": before.transpose(0, 2, 1) @ slopes, "b": slopes.sum(axis=1),
+              "W": x.transpose(0, 2, 1).reshape(n, 1, -1) @ slopes}
+    return loss, grads, prob
+
+
+def _train_together(vec, m_vec, v_vec, step, shards, units, batch_size, seed):
+    """One pass of every shard (sequences, labels) from the same state; returns the averaged state and sums.
+
+    The order of a pass is drawn over the ranks by length, so sequences of
+    similar length meet and little is padded.
+    """
+    shards = sorted(shards, key=lambda s: -len(s[0]))
+    ranks = [sorted(range(len(s)), key=lambda i: -len(s[i])) for s, _ in shards]
+    sizes = np.array([len(s) for s, _ in shards])
+    p, mom, vel = [{k: np.repeat(v[None], len(shards), axis=0) for k, v in unflatten(x, units).items()}
+                   for x in (vec, m_vec, v_vec)]
+    steps, total_loss, correct = np.full(len(shards), step), 0.0, 0
+    order = np.random.default_rng(seed).permutation(sizes[0])
+    for start in range(0, len(order), batch_size):
+        places = order[start:start + batch_size]
+        on = int((sizes > places.min()).sum())
+        used = places[None, :] < sizes[:on, None]
+        picked = [[(shards[s][0][ranks[s][r]], shards[s][1][ranks[s][r]]) if r < sizes[s] else ((), 0.0)
+                   for r in places] for s in range(on)]
+        x, msk = [a.reshape(on, len(places), -1) for a in _pad([q for row in picked for q, _ in row])]
+        y = np.array([[label for _, label in row] for row in picked])
+        count = used.sum(axis=1)
+        loss, grads, prob = joint_loss_and_grads({k: v[:on] for k, v in p.items()}, x, msk, y, used / count[:, None])
+        total_loss += float(loss @ count)
+        correct += int((((prob > 0.5) == (y > 0.5)) & used).sum())
+        steps[:on] += 1
+        for k in NAMES:
+            grad, n = grads[k], steps[:on].reshape(-1, *[1] * (p[k].ndim - 1))
+            mom[k][:on] = BETA1 * mom[k][:on] + (1 - BETA1) * grad
+            vel[k][:on] = BETA2 * vel[k][:on] + (1 - BETA2) * grad ** 2
+            p[k][:on] -= LEARNING_RATE * (mom[k][:on] / (1 - BETA1 ** n)) / (np.sqrt(vel[k][:on] / (1 - BETA2 ** n)) + EPSILON)
+    mean = [flatten({k: np.average(v, axis=0, weights=sizes) for k, v in state.items()}) for state in (p, mom, vel)]
+    return *mean, int(round(np.average(steps, weights=sizes))), total_loss, correct
+
+
 def _shard_trainer(states, key, seq, units, batch_size, seed):
-    """The per-shard training function for one epoch, closed over each model's starting state."""
+    """The training function for one epoch of a task's shards, closed over each model's starting state."""
 
-    def train_shard(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([*key, "_piece"]).reset_index(drop=True)
-        model, shard = str(pdf["_model"].iloc[0]), int(pdf["_shard"].iloc[0])
+    def train_shards(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["_shard", *key, "_piece"])
+        model, first = str(pdf["_model"].iloc[0]), int(pdf["_shard"].iloc[0])
         state = states[model]
-        seq_list = [np.asarray(s, dtype=float) for s in pdf[seq]]
-        out = _train_pass(*state, seq_list, pdf["_y"].to_numpy(float), units, batch_size, seed + shard)
-        return pd.DataFrame([{"model": model, "shard": shard, "n": len(pdf), "steps": out[3] - state[3],
+        shards = [([np.asarray(s, dtype=float) for s in rows[seq]], rows["_y"].to_numpy(float))
+                  for _, rows in pdf.groupby("_shard")]
+        if len(shards) == 1:
+            out = _train_pass(*state, *shards[0], units, batch_size, seed + first)
+        else:
+            out = _train_together(*state, shards, units, batch_size, seed + first)
+        return pd.DataFrame([{"model": model, "n": len(pdf), "steps": out[3] - state[3],
                               "loss": out[4], "correct": out[5], "params": out[0], "m": out[1], "v": out[2]}])
 
-    return train_shard
+    return train_shards
 
 
-_STATE_SCHEMA = ("model string, shard long, n long, steps long, loss double, correct long, params array<double>, "
+_STATE_SCHEMA = ("model string, n long, steps long, loss double, correct long, params array<double>, "
                  "m array<double>, v array<double>")
 
 
@@ -259,7 +338,8 @@ class SequenceModel:
         return SequenceModel(units, vec)
 
 
-def training_pieces(seqs: DataFrame, key: list[str], seq: str, shards: int, longest: int, seed: int = 0) -> DataFrame:
+def training_pieces(seqs: DataFrame, key: list[str], seq: str, shards: int | Column, longest: int, seed: int = 0
+                    ) -> DataFrame:
     """The sequences in pieces (``_piece``, from 0) of up to ``longest`` values, each with its ``_shard``.
 
     The pieces of one sequence go to the shards in turn.
@@ -272,31 +352,37 @@ def training_pieces(seqs: DataFrame, key: list[str], seq: str, shards: int, long
 
 def fit_sequence_classifiers(seqs: DataFrame, model_col: str, key: list[str], label: str, seq: str = "seq",
                              units: int = 32, epochs: int = 5, batch_size: int = 1, shards: int = 4,
-                             most: int = 200_000, longest: int = 2000, seed: int = 0) -> dict[str, SequenceModel]:
+                             most: int = 500, longest: int = 2000, seed: int = 0, together: int = 32
+                             ) -> dict[str, SequenceModel]:
     """Train one model per value of ``model_col`` on (key..., seq, label) rows, all in the same jobs.
 
-    Each epoch is one ``applyInPandas`` over (model, shard) groups, so the
-    models train side by side; every model keeps its own weights, optimiser
-    state and per-epoch (epoch, loss, accuracy) history. Returns models keyed
-    by the model column's value as text.
+    Each epoch is one ``applyInPandas`` over groups of shards, so the models
+    train side by side; every model keeps its own weights, optimiser state and
+    per-epoch (epoch, loss, accuracy) history. Returns models keyed by the model
+    column's value as text.
 
-    Whatever the size of the data, a model is trained on ``shards`` shards whose
-    weights are averaged after every epoch, so the states sent back stay as
-    many. About ``most`` sequences a model are used, picked by a hash of their
-    key, which bounds what a shard holds. Sequences of more than ``longest``
+    Every sequence is used. A model has ``shards`` shards, and more where they
+    would hold over ``most`` sequences on average, so a pass takes about as many
+    steps however large the data is. Up to about ``together`` shards share a
+    task, which returns their average. Sequences of more than ``longest``
     values are cut into pieces that long; each piece learns the label on its own
     and goes to a shard of its own, so one very long sequence fills no shard.
     """
     data = seqs.select(F.col(model_col).cast("string").alias("_model"), *key, seq,
                        F.col(label).cast("double").alias("_y"))
-    sizes = {r["_model"]: r["n"] for r in data.groupBy("_model").agg(F.count(F.lit(1)).alias("n")).collect()}
-    rates = F.create_map(*[F.lit(x) for m, n in sizes.items() for x in (m, min(1.0, most / n))]) if sizes else F.lit(None)
-    draw = F.pmod(F.xxhash64(*key, F.lit(seed), F.lit("draw")), F.lit(1 << 30)) / float(1 << 30)
-    # An explicit partitioning by (model, shard) keeps adaptive execution from merging the small
+    pieces = F.greatest(F.ceil(F.size(seq) / longest), F.lit(1))
+    sizes = {r["_model"]: r["n"] for r in data.groupBy("_model").agg(F.sum(pieces).alias("n")).collect()}
+    shards_of = {m: max(shards, -(-n // most)) for m, n in sizes.items()}
+    groups_of = {m: max(shards, -(-n // together)) for m, n in shards_of.items()}
+
+    def of_model(numbers: dict[str, int]) -> Column:
+        return F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair])[F.col("_model")] if numbers else F.lit(1)
+
+    data = training_pieces(data, key, seq, of_model(shards_of), longest, seed)
+    data = data.withColumn("_group", F.pmod("_shard", of_model(groups_of)))
+    # An explicit partitioning by (model, group) keeps adaptive execution from merging the small
     # groups into one task, and the grouped training below reuses it without another shuffle.
-    data = data.where(draw < rates[F.col("_model")]) if sizes else data
-    data = training_pieces(data, key, seq, shards, longest, seed)
-    data = data.repartition(max(1, len(sizes) * shards), "_model", "_shard").persist()
+    data = data.repartition(max(1, sum(groups_of.values())), "_model", "_group").persist()
     used_of = {r["_model"]: r["n"] for r in data.where("_piece = 0").groupBy("_model").agg(F.count("*").alias("n")).collect()}
     states, history = {}, {m: [] for m in sizes}
     for m in sizes:
@@ -304,7 +390,7 @@ def fit_sequence_classifiers(seqs: DataFrame, model_col: str, key: list[str], la
         states[m] = (vec, np.zeros_like(vec), np.zeros_like(vec), 0)
     for epoch in range(epochs):
         trainer = _shard_trainer(dict(states), key, seq, units, batch_size, seed * 100003 + epoch * 1009)
-        rows = data.groupBy("_model", "_shard").applyInPandas(trainer, _STATE_SCHEMA).collect()
+        rows = data.groupBy("_model", "_group").applyInPandas(trainer, _STATE_SCHEMA).collect()
         for m in sizes:
             mine = [r for r in rows if r["model"] == m]
             weights = np.array([r["n"] for r in mine], dtype=float)
@@ -321,7 +407,7 @@ def fit_sequence_classifiers(seqs: DataFrame, model_col: str, key: list[str], la
 
 def fit_sequence_classifier(seqs: DataFrame, key: list[str], label: str, seq: str = "seq", units: int = 32,
                             epochs: int = 5, batch_size: int = 1, shards: int = 4,
-                            most: int = 200_000, longest: int = 2000, seed: int = 0) -> SequenceModel:
+                            most: int = 500, longest: int = 2000, seed: int = 0) -> SequenceModel:
     """Train a single model on (key..., seq, label) rows; see :func:`fit_sequence_classifiers`."""
     one = seqs.withColumn("_one", F.lit(0))
     return fit_sequence_classifiers(one, "_one", key, label, seq, units, epochs, batch_size, shards, most,

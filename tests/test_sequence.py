@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from bedside.operators.sequence import SequenceModel, fit_sequence_classifier, flatten, forward, init_params, \
-    loss_and_grads, score_sequences, training_pieces, unflatten, _pad
+    joint_loss_and_grads, loss_and_grads, score_sequences, training_pieces, unflatten, _pad
 from bedside.plans import sequences
 from bedside.presets import VITAL_ITEMS
 
@@ -56,6 +56,28 @@ def test_learns_order_and_scores_stably(spark, tmp_path):
     assert all(reloaded[k] == pytest.approx(one[k], abs=1e-12) for k in one)
 
 
+def test_shards_trained_together_have_the_gradients_of_each():
+    rng = np.random.default_rng(4)
+    params = [init_params(5, seed) for seed in range(3)]
+    batches = [[rng.normal(size=n) for n in sizes] for sizes in ((4, 2), (1, 6), (3, 3))]
+    labels = np.array([[1.0, 0.0], [0.0, 0.0], [1.0, 1.0]])
+    x, m = [a.reshape(3, 2, -1) for a in _pad([s for batch in batches for s in batch])]
+    loss, grads, prob = joint_loss_and_grads({k: np.stack([p[k] for p in params]) for k in params[0]}, x, m, labels,
+                                             np.full((3, 2), 0.5))
+    for at, (p, batch) in enumerate(zip(params, batches)):
+        one = loss_and_grads(p, *_pad(batch), labels[at])
+        assert loss[at] == pytest.approx(one[0]) and prob[at] == pytest.approx(one[2])
+        assert flatten({k: g[at] for k, g in grads.items()}) == pytest.approx(flatten(one[1]), abs=1e-12)
+
+
+def test_more_sequences_make_more_shards_and_all_are_learned(spark):
+    data = _order_data(spark, 3000)
+    model = fit_sequence_classifier(data.where("train"), ["k"], "y", units=8, epochs=6, shards=3, most=100, seed=1)
+    assert model.n_train == 2250 and model.history[-1][2] > 0.8
+    scored = model.score(data.where("NOT train"), ["k", "y"]).toPandas()
+    assert ((scored["probability"] > 0.5) == (scored["y"] == 1)).mean() > 0.8
+
+
 def test_long_sequences_are_scored_in_steps(spark):
     rng = np.random.default_rng(2)
     params = init_params(6, 1)
