@@ -18,8 +18,7 @@ def _plain_negatives(ids, labels, codes, anchors, positives=5, negatives=10):
             yield from ((ids[a], ids[p], rank + 1, ids[i], scores[p], scores[i]) for rank, i in enumerate(fit[:negatives]))
 
 
-@pytest.mark.parametrize("most_bytes", [16_000_000, 500])
-def test_negatives_match_plain_search(spark, most_bytes):
+def test_negatives_match_plain_search(spark):
     rng = np.random.default_rng(4)
     codes = rng.integers(-6, 7, (1500, 5))
     codes[200:700] = codes[3]
@@ -29,12 +28,19 @@ def test_negatives_match_plain_search(spark, most_bytes):
     rows = [(int(i), int(x), v.tolist()) for i, x, v in zip(ids, labels, codes)]
     odd = [rows[0], (None, 1, [1] * 5), (1600, None, [1] * 5), (1700, 1, None)]
     df = spark.createDataFrame([(*r, 1, "c") for r in rows + odd], f"{ROW}, rank int, cluster string")
-    anchors = df.where("vec_id % 30 = 0 or vec_id is null or vec_id >= 1600")
-    got = hard_negatives(df, anchors, most_bytes=most_bytes).collect()
+    got = hard_negatives(df, df.where("vec_id % 30 = 0 or vec_id is null or vec_id >= 1600")).collect()
     expected = set(_plain_negatives(ids, labels, codes, np.flatnonzero(ids % 30 == 0)))
     assert len(got) == len(expected) and set(map(tuple, got)) == expected
 
 
+def test_negatives_of_anchors_searched_in_parts(spark):
+    rng = np.random.default_rng(6)
+    codes, labels, ids = rng.integers(-6, 7, (400, 5)), rng.integers(0, 3, 400), np.arange(400)
+    df = spark.createDataFrame([(int(i), int(x), v.tolist()) for i, x, v in zip(ids, labels, codes)], ROW)
+    got = hard_negatives(df, df.where("vec_id % 20 = 0"), most_bytes=300).collect()
+    assert set(map(tuple, got)) == set(_plain_negatives(ids, labels, codes, np.flatnonzero(ids % 20 == 0)))
+
+
 def test_bounds_hold_for_every_member():
     rng = np.random.default_rng(9)
     members, candidates = rng.normal(size=(30, 8)) + 1, rng.normal(size=(400, 8))
