@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bedside.functions.text import clean_text, clean_tokens, long_terms
-from bedside.operators.text import ROW_KEY, bag_of_words, fit_idf, tfidf_weights, umass_coherence, vocabulary
+from bedside.operators.text import ROW_KEY, bag_of_words, counted_terms, fit_idf, known_terms, term_counts, tfidf_weights, \
+    umass_coherence, vocabulary
 from bedside.plans import notes
 from tests.conftest import umass_direct, assert_same_rows, duck_query, spark_rows
 
@@ -71,3 +72,16 @@ SQL_CASES = [
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same_rows(spark_rows(job(spark, sf001)), duck_query(sf001, sql), rel=1e-9, abs_tol=1e-12)
+
+
+def test_terms_are_counted_where_their_note_is_read(spark, tmp_path):
+    texts = [["b", "a", "b"], [], ["c", "b"], None, ["\U00010000", "\uffff", "a"]]
+    docs = spark.createDataFrame([(0, i, t) for i, t in enumerate(texts)], "_file long, _row long, tokens array<string>")
+    counts = term_counts(docs, "tokens")
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    expected = sorted((i, t, texts[i].count(t)) for i in (0, 2, 4) for t in set(texts[i]))
+    assert sorted((r._row, r.term, r["count"]) for r in counts.collect()) == expected
+    counted_terms(docs, "tokens", ROW_KEY, most=2).write.parquet(str(tmp_path / "counted"))
+    counted = spark.read.parquet(str(tmp_path / "counted"))
+    known = known_terms(counted, spark.createDataFrame([("b", 7), ("z", 8)], "term string, id int")).collect()
+    assert {r._row: [(e.known.id, e["count"]) for e in r.entries] for r in known} == {0: [(7, 2)], 1: [], 2: [(7, 1)], 3: [], 4: []}
