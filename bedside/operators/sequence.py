@@ -182,7 +182,7 @@ def joint_loss_and_grads(p: dict[str, np.ndarray], x: np.ndarray, m: np.ndarray,
     """
     n, batch, t_max = x.shape
     units, cache = p["U"].shape[1], []
-    h = c = np.zeros((n, batch, units))
+    h = c = np.zeros((n, batch, units), dtype=x.dtype)
     bias = p["b"][:, None]
     for t in range(t_max):
         z = x[:, :, t:t + 1] * p["W"] + h @ p["U"] + bias
@@ -199,7 +199,7 @@ def joint_loss_and_grads(p: dict[str, np.ndarray], x: np.ndarray, m: np.ndarray,
     dlogit = (prob - y) * share
     grads = {"w_out": (dlogit[:, None] @ h)[:, 0], "b_out": dlogit.sum(axis=1, keepdims=True)}
     dh, dc, back = dlogit[..., None] * p["w_out"][:, None], np.zeros_like(h), p["U"].transpose(0, 2, 1)
-    slopes = np.zeros((n, t_max, batch, 4 * units))
+    slopes = np.zeros((n, t_max, batch, 4 * units), dtype=x.dtype)
     for t in range(t_max - 1, -1, -1):
         _, c_prev, i, f, g, o, tc, mt = cache[t]
         dct = dc + dh * o * (1 - tc * tc)
@@ -218,13 +218,16 @@ def _train_together(vec, m_vec, v_vec, step, shards, units, batch_size, seed):
     """One pass of every shard (sequences, labels) from the same state; returns the averaged state and sums.
 
     The order of a pass is drawn over the ranks by length, so sequences of
-    similar length meet and little is padded.
+    similar length meet and little is padded. The pass runs in single precision,
+    on arrays with a row of all weights for each shard.
     """
     shards = sorted(shards, key=lambda s: -len(s[0]))
     ranks = [sorted(range(len(s)), key=lambda i: -len(s[i])) for s, _ in shards]
     sizes = np.array([len(s) for s, _ in shards])
-    p, mom, vel = [{k: np.repeat(v[None], len(shards), axis=0) for k, v in unflatten(x, units).items()}
-                   for x in (vec, m_vec, v_vec)]
+    weights, mom, vel = [np.repeat(x[None].astype(np.float32), len(shards), axis=0) for x in (vec, m_vec, v_vec)]
+    ends = np.cumsum([v.size for v in unflatten(vec, units).values()])[:-1]
+    p = {k: part.reshape(len(shards), *v.shape) for (k, v), part in zip(
+        unflatten(vec, units).items(), np.split(weights, ends, axis=1))}
     steps, total_loss, correct = np.full(len(shards), step), 0.0, 0
     order = np.random.default_rng(seed).permutation(sizes[0])
     for start in range(0, len(order), batch_size):
@@ -233,19 +236,27 @@ def _train_together(vec, m_vec, v_vec, step, shards, units, batch_size, seed):
         used = places[None, :] < sizes[:on, None]
         picked = [[(shards[s][0][ranks[s][r]], shards[s][1][ranks[s][r]]) if r < sizes[s] else ((), 0.0)
                    for r in places] for s in range(on)]
-        x, msk = [a.reshape(on, len(places), -1) for a in _pad([q for row in picked for q, _ in row])]
-        y = np.array([[label for _, label in row] for row in picked])
+        x, msk = [a.reshape(on, len(places), -1).astype(np.float32) for a in _pad([q for row in picked for q, _ in row])]
+        y = np.array([[label for _, label in row] for row in picked], dtype=np.float32)
         count = used.sum(axis=1)
-        loss, grads, prob = joint_loss_and_grads({k: v[:on] for k, v in p.items()}, x, msk, y, used / count[:, None])
+        loss, grads, prob = joint_loss_and_grads({k: v[:on] for k, v in p.items()}, x, msk, y,
+                                                 (used / count[:, None]).astype(np.float32))
         total_loss += float(loss @ count)
         correct += int((((prob > 0.5) == (y > 0.5)) & used).sum())
         steps[:on] += 1
-        for k in NAMES:
-            grad, n = grads[k], steps[:on].reshape(-1, *[1] * (p[k].ndim - 1))
-            mom[k][:on] = BETA1 * mom[k][:on] + (1 - BETA1) * grad
-            vel[k][:on] = BETA2 * vel[k][:on] + (1 - BETA2) * grad ** 2
-            p[k][:on] -= LEARNING_RATE * (mom[k][:on] / (1 - BETA1 ** n)) / (np.sqrt(vel[k][:on] / (1 - BETA2 ** n)) + EPSILON)
-    mean = [flatten({k: np.average(v, axis=0, weights=sizes) for k, v in state.items()}) for state in (p, mom, vel)]
+        grad = np.concatenate([grads[k].reshape(on, -1) for k in NAMES], axis=1)
+        n = steps[:on, None]
+        mom[:on] *= BETA1
+        mom[:on] += (1 - BETA1) * grad
+        vel[:on] *= BETA2
+        vel[:on] += (1 - BETA2) * np.square(grad, out=grad)
+        slowed = np.sqrt(vel[:on], out=grad)
+        slowed *= (1 / np.sqrt(1 - BETA2 ** n)).astype(np.float32)
+        slowed += EPSILON
+        move = mom[:on] / slowed
+        move *= (LEARNING_RATE / (1 - BETA1 ** n)).astype(np.float32)
+        weights[:on] -= move
+    mean = [np.average(state, axis=0, weights=sizes) for state in (weights, mom, vel)]
     return *mean, int(round(np.average(steps, weights=sizes))), total_loss, correct
 
 

@@ -70,6 +70,13 @@ def test_shards_trained_together_have_the_gradients_of_each():
         assert flatten({k: g[at] for k, g in grads.items()}) == pytest.approx(flatten(one[1]), abs=1e-12)
 
 
+def test_shards_train_in_the_precision_of_their_weights():
+    params = {k: v[None].astype(np.float32) for k, v in init_params(5, 0).items()}
+    x = np.ones((1, 1, 4), dtype=np.float32)
+    loss, grads, prob = joint_loss_and_grads(params, x, x, x[:, :, 0], x[:, :, 0])
+    assert {a.dtype for a in (loss, prob, *grads.values())} == {np.dtype(np.float32)}
+
+
 def test_more_sequences_make_more_shards_and_all_are_learned(spark):
     data = _order_data(spark, 3000)
     model = fit_sequence_classifier(data.where("train"), ["k"], "y", units=8, epochs=6, shards=3, most=100, seed=1)
