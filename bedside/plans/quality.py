@@ -51,11 +51,16 @@ _NOTE_COLUMNS = ["icustay_id", "train", "mort_icu", "chartext"]
 def repeat_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows equal in ``cols`` to an earlier row: a value occurring k times contributes k - 1 (NULLs equal).
 
-    Texts are compared by a 256-bit hash, so whole notes are not shuffled.
+    Rows are compared by a 128-bit digest of their values, texts entering it by
+    their own 256-bit hash. So tasks hold and shuffle two numbers for a row,
+    however many columns it has.
     """
     kinds = dict(df.dtypes)
-    keys = [F.sha2(c, 256).alias(c) if kinds[c] == "string" else F.col(c) for c in cols]
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k")).agg(
+    values = [F.sha2(c, 256) if kinds[c] == "string" else F.col(c) for c in cols]
+    # The hash passes over NULLs, so where they stand enters it as well.
+    parts = [part for c, value in zip(cols, values) for part in (F.isnull(c), value)]
+    digests = df.select(F.xxhash64(*parts).alias("_a"), F.xxhash64(F.lit(1), *parts).alias("_b"))
+    return digests.groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_k")).agg(
         F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).cast("bigint").alias("n"))
 
 

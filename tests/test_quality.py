@@ -1,6 +1,7 @@
 """Extract checks agree with reference SQL; sketches stay within their stated error."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -60,3 +61,13 @@ def test_distinct_admissions_within_five_percent(spark, sf001):
         exact = grp["hadm_id"].dropna().nunique()
         assert got[item].n_rows == len(grp)
         assert abs(got[item].n_admissions_approx - exact) <= 0.05 * exact
+
+
+def test_repeats_are_counted_from_two_numbers_a_row(spark):
+    rows = [(1, None, "a", 0.0), (1, None, "a", -0.0), (None, 1, "a", 0.0), (1, None, None, 0.0), (1, None, None, 0.0),
+            (1, None, None, 0.0), (None, None, "a", float("nan")), (None, None, "a", float("nan")), (2, 1, "", None), (2, 1, None, None)]
+    df = spark.createDataFrame(rows, "x int, y int, text string, value double")
+    repeats = quality.repeat_rows(df, df.columns)
+    assert repeats.first()["n"] == 4
+    keys = re.findall(r"hashpartitioning\((.*?), \d+", repeats._jdf.queryExecution().executedPlan().toString())
+    assert keys and all(re.fullmatch(r"_a#\d+L, _b#\d+L", k) for k in keys)
