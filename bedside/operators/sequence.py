@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from bedside.operators.ordering import spread_keys
+
 # Executors may not have this package installed; ship its functions by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -390,10 +392,13 @@ def fit_sequence_classifiers(seqs: DataFrame, model_col: str, key: list[str], la
         return F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair])[F.col("_model")] if numbers else F.lit(1)
 
     data = training_pieces(data, key, seq, of_model(shards_of), longest, seed)
-    data = data.withColumn("_group", F.pmod("_shard", of_model(groups_of)))
-    # An explicit partitioning by (model, group) keeps adaptive execution from merging the small
-    # groups into one task, and the grouped training below reuses it without another shuffle.
-    data = data.repartition(max(1, sum(groups_of.values())), "_model", "_group").persist()
+    firsts = dict(zip(groups_of, np.cumsum([0, *groups_of.values()]).tolist()))
+    tasks = max(1, sum(groups_of.values()))
+    keys = F.array(*map(F.lit, spread_keys(seqs.sparkSession, tasks))).cast("array<long>")
+    data = data.withColumn("_group", keys[of_model(firsts) + F.pmod("_shard", of_model(groups_of))])
+    # An explicit partitioning by group keeps adaptive execution from merging the small groups
+    # into one task, and the grouped training below reuses it without another shuffle.
+    data = data.repartition(tasks, "_group").persist()
     used_of = {r["_model"]: r["n"] for r in data.where("_piece = 0").groupBy("_model").agg(F.count("*").alias("n")).collect()}
     states, history = {}, {m: [] for m in sizes}
     for m in sizes:

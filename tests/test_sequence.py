@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from bedside.operators.ordering import spread_keys
 from bedside.operators.sequence import SequenceModel, fit_sequence_classifier, flatten, forward, init_params, \
     joint_loss_and_grads, loss_and_grads, score_sequences, training_pieces, unflatten, _pad
 from bedside.plans import sequences
@@ -128,3 +129,10 @@ def test_sequence_curves_run_from_the_origin_to_one(spark, sf0001):
     for _, points in curves.groupby("signal"):
         ends = points.sort_values(["fpr", "tpr"])[["fpr", "tpr"]].to_numpy()
         assert tuple(ends[0]) == (0.0, 0.0) and tuple(ends[-1]) == (1.0, 1.0)
+
+
+@pytest.mark.parametrize("n", [1, 7, 36])
+def test_groups_numbered_by_spread_keys_get_a_partition_each(spark, n):
+    keys = spread_keys(spark, n)
+    dealt = spark.createDataFrame([(k,) for k in keys], "group long").repartition(n, "group")
+    assert [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()] == [1] * n
